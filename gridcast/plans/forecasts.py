@@ -68,12 +68,14 @@ SELECT *, {_status_sql('avg_rmse', 'rmse_target')} AS rmse_status, {_status_sql(
 LATEST_PER_CONFIG_SQL = """WITH runs AS (SELECT DISTINCT forecast_horizon, model_run_at, model_algorithm, use_weather, use_rolling, run_rmse, run_si_pct FROM forecasts)
 SELECT forecast_horizon, use_weather, use_rolling, model_run_at, model_algorithm, run_rmse, run_si_pct FROM (
   SELECT *, row_number() OVER (PARTITION BY forecast_horizon, use_weather, use_rolling
-                               ORDER BY model_run_at DESC, run_rmse ASC NULLS LAST, model_algorithm ASC NULLS LAST) AS rn FROM runs) WHERE rn = 1"""
+                               ORDER BY model_run_at DESC, run_rmse ASC NULLS LAST, model_algorithm ASC NULLS LAST,
+                                        run_si_pct ASC NULLS LAST) AS rn FROM runs) WHERE rn = 1"""
 
 PERFORMANCE_LEADERBOARD_SQL = f"""WITH c AS ({LATEST_PER_CONFIG_SQL}),
 l AS (SELECT *, coalesce(replace(model_algorithm, '_', ' '), '') || CASE WHEN use_weather THEN ' (W)' ELSE ' (B)' END
                || CASE WHEN use_rolling THEN '+R' ELSE '' END AS config_label FROM c),
-r AS (SELECT *, CAST(row_number() OVER (PARTITION BY forecast_horizon ORDER BY run_rmse ASC NULLS LAST, config_label) AS INTEGER) AS rank FROM l)
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY forecast_horizon ORDER BY run_rmse ASC NULLS LAST, config_label,
+                                          use_weather NULLS LAST, use_rolling NULLS LAST) AS INTEGER) AS rank FROM l)
 SELECT forecast_horizon, use_weather, use_rolling, config_label, run_rmse, rank, rank = 1 AS is_best,
        {_status_sql('run_rmse', TARGETS_SQL_CASE.format(h='forecast_horizon', a='50.0', b='75.0', c='100.0'))} AS rmse_status
 FROM r"""
@@ -290,7 +292,10 @@ def latest_configs(forecasts: DataFrame, keys: tuple[str, ...] = ("forecast_hori
     Runs are first reduced to distinct run tuples, a table as small as the number of runs, and
     only that table is ranked."""
     runs = forecasts.select("forecast_horizon", "model_run_at", "model_algorithm", "use_weather", "use_rolling", "run_rmse", "run_si_pct").distinct()
-    w = Window.partitionBy(*keys).orderBy(F.col("model_run_at").desc(), F.col("run_rmse").asc_nulls_last(), F.col("model_algorithm").asc_nulls_last())
+    w = Window.partitionBy(*keys).orderBy(
+        F.col("model_run_at").desc(), F.col("run_rmse").asc_nulls_last(), F.col("model_algorithm").asc_nulls_last(),
+        F.col("run_si_pct").asc_nulls_last(),
+    )
     return runs.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -304,7 +309,9 @@ def latest_per_config(spark: SparkSession, root: str) -> DataFrame:
 def performance_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Each horizon's newest configurations ranked by RMSE, labelled, with the best marked."""
     c = latest_configs(forecasts_table(spark, root)).withColumn("config_label", config_label())
-    w = Window.partitionBy("forecast_horizon").orderBy(F.col("run_rmse").asc_nulls_last(), F.col("config_label").asc())
+    w = Window.partitionBy("forecast_horizon").orderBy(
+        F.col("run_rmse").asc_nulls_last(), F.col("config_label").asc(), F.col("use_weather").asc_nulls_last(), F.col("use_rolling").asc_nulls_last()
+    )
     r = c.withColumn("rank", F.row_number().over(w))
     return r.select(
         "forecast_horizon", "use_weather", "use_rolling", "config_label", "run_rmse", "rank",
