@@ -101,3 +101,27 @@ def lag_rows(df: DataFrame, keys: Sequence[str], value: str, lags: dict[str, int
         before=max(lags.values(), default=0),
         after=max(leads.values(), default=0),
     )
+
+
+def max_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    out: str = "_max_before",
+) -> DataFrame:
+    """For each row, the maximum ``value`` over rows of its group with a strictly smaller
+    ``order`` (NULL if none), without sorting a whole group in one task.
+
+    Rows are first reduced to one per (group, order). The running maximum is taken inside
+    (group, day) buckets and across the small per-bucket table, then the two are combined."""
+    keys = list(keys)
+    per_step = df.groupBy(*keys, order).agg(F.max(value).alias("_step_max"))
+    per_step = per_step.withColumn("_bucket", F.date_trunc("day", F.col(order)).cast("timestamp_ntz"))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    per_step = per_step.withColumn("_in", F.max("_step_max").over(inside))
+    buckets = per_step.groupBy(*keys, "_bucket").agg(F.max("_step_max").alias("_bmax"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(*keys, "_bucket", F.max("_bmax").over(earlier).alias("_prev"))
+    steps = per_step.join(buckets, [*keys, "_bucket"]).select(*keys, order, F.greatest("_in", "_prev").alias(out))
+    return df.join(steps, [*keys, order])
