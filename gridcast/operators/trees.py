@@ -1,0 +1,226 @@
+"""Histogram regression trees for fitting one model per (series, horizon) inside a task.
+
+Used from ``applyInPandas`` where each group is one series' training rows for one horizon.
+Features are cut into quantile bins once; every tree level then needs one ``bincount`` of
+gradient sums over (node, feature, bin), so a 500-tree boosted model on tens of thousands of
+rows fits in seconds. Two learners share the tree grower:
+
+* boosting on squared error (gradient = prediction - target, hessian = 1, L2 leaf penalty),
+  with per-tree row and feature subsampling;
+* a random forest of bootstrap-weighted variance-reduction trees over all features.
+
+A fitted model is plain arrays (bin edges plus per-tree node tables), so it serialises to a
+row of a Spark table and scores later without Python objects.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+
+
+def bin_edges(x: np.ndarray, max_bins: int = 64) -> list[np.ndarray]:
+    """Per-feature cut points at quantiles of the training values."""
+    qs = np.linspace(0.0, 1.0, max_bins + 1)[1:-1]
+    return [np.unique(np.quantile(x[:, j], qs)) for j in range(x.shape[1])]
+
+
+def apply_bins(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """Bin index per value: the number of cut points not above it (0 .. len(edges))."""
+    return np.stack([np.searchsorted(e, x[:, j], side="right") for j, e in enumerate(edges)], axis=1).astype(np.int32)
+
+
+@dataclass
+class Tree:
+    feature: np.ndarray
+    threshold: np.ndarray  # go left when bin <= threshold
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+
+
+DENSE_LIMIT = 1 << 21
+
+
+def _best_dense(node_of, sub, g, h, k, n_bins, lam, min_child):
+    """Best (gain, feature position, bin) per open node from dense (node, feature, bin) histograms."""
+    nf = sub.shape[1]
+    base = node_of[:, None] * (nf * n_bins) + np.arange(nf)[None, :] * n_bins + sub
+    size = k * nf * n_bins
+    G = np.bincount(base.ravel(), weights=np.repeat(g, nf), minlength=size).reshape(k, nf, n_bins)
+    H = np.bincount(base.ravel(), weights=np.repeat(h, nf), minlength=size).reshape(k, nf, n_bins)
+    Gt, Ht = G[:, 0, :].sum(axis=1), H[:, 0, :].sum(axis=1)
+    GL, HL = np.cumsum(G, axis=2), np.cumsum(H, axis=2)
+    GR, HR = Gt[:, None, None] - GL, Ht[:, None, None] - HL
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = GL**2 / (HL + lam) + GR**2 / (HR + lam) - (Gt**2 / (Ht + lam))[:, None, None]
+    gain[(HL < min_child) | (HR < min_child) | ~np.isfinite(gain)] = -np.inf
+    flat = gain.reshape(k, -1)
+    best = flat.argmax(axis=1)
+    return flat[np.arange(k), best], best // n_bins, best % n_bins
+
+
+def _best_sparse(node_of, sub, g, h, k, n_bins, lam, min_child):
+    """The same from sparse histograms of only the (node, bin) pairs present, for wide levels."""
+    Gt = np.bincount(node_of, weights=g, minlength=k)
+    Ht = np.bincount(node_of, weights=h, minlength=k)
+    best_gain, best_f, best_b = np.full(k, -np.inf), np.zeros(k, dtype=np.int64), np.zeros(k, dtype=np.int64)
+    for j in range(sub.shape[1]):
+        uk, inv = np.unique(node_of * n_bins + sub[:, j], return_inverse=True)
+        cg, ch = np.cumsum(np.bincount(inv, weights=g)), np.cumsum(np.bincount(inv, weights=h))
+        node, b = uk // n_bins, uk % n_bins
+        starts = np.r_[0, np.flatnonzero(np.diff(node)) + 1]
+        first = np.repeat(starts, np.diff(np.r_[starts, len(uk)]))
+        before_g = np.where(first > 0, cg[first - 1], 0.0)
+        before_h = np.where(first > 0, ch[first - 1], 0.0)
+        GL, HL = cg - before_g, ch - before_h
+        GR, HR = Gt[node] - GL, Ht[node] - HL
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = GL**2 / (HL + lam) + GR**2 / (HR + lam) - Gt[node] ** 2 / (Ht[node] + lam)
+        gain[(HL < min_child) | (HR < min_child) | ~np.isfinite(gain)] = -np.inf
+        order = np.lexsort((-gain, node))
+        top = order[np.r_[0, np.flatnonzero(np.diff(node[order])) + 1]]
+        better = gain[top] > best_gain[node[top]]
+        sel = top[better]
+        best_gain[node[sel]], best_f[node[sel]], best_b[node[sel]] = gain[sel], j, b[sel]
+    return best_gain, best_f, best_b
+
+
+def grow(
+    bins: np.ndarray,
+    g: np.ndarray,
+    h: np.ndarray,
+    feats: np.ndarray,
+    n_bins: int,
+    max_depth: int,
+    lam: float,
+    min_child: float,
+) -> Tree:
+    """One tree on gradient statistics, level by level. Samples with h == 0 do not count."""
+    keep = h > 0
+    bins, g, h = bins[keep], g[keep], h[keep]
+    n = bins.shape[0]
+    feature, threshold, left, right, value = [-1], [0], [-1], [-1], [0.0]
+    node_of = np.zeros(n, dtype=np.int64)  # index into this level's open nodes
+    open_ids = [0]
+    sub = bins[:, feats]
+    for depth in range(max_depth + 1):
+        k = len(open_ids)
+        Gt = np.bincount(node_of, weights=g, minlength=k)
+        Ht = np.bincount(node_of, weights=h, minlength=k)
+        for i, nid in enumerate(open_ids):
+            value[nid] = -Gt[i] / (Ht[i] + lam) if Ht[i] + lam > 0 else 0.0
+        if depth == max_depth or n == 0:
+            break
+        finder = _best_dense if k * sub.shape[1] * n_bins <= DENSE_LIMIT else _best_sparse
+        best_gain, f_best, b_best = finder(node_of, sub, g, h, k, n_bins, lam, min_child)
+        split = best_gain > 1e-12
+        if not split.any():
+            break
+        next_ids, remap = [], np.full(k, -1, dtype=np.int64)
+        for i, nid in enumerate(open_ids):
+            if not split[i]:
+                continue
+            feature[nid], threshold[nid] = int(feats[f_best[i]]), int(b_best[i])
+            for side in (left, right):
+                side[nid] = len(feature)
+                feature.append(-1), threshold.append(0), left.append(-1), right.append(-1), value.append(0.0)
+            remap[i] = len(next_ids)
+            next_ids += [left[nid], right[nid]]
+        member = split[node_of]
+        go_left = sub[member, f_best[node_of[member]]] <= b_best[node_of[member]]
+        new_node = np.full(n, -1, dtype=np.int64)
+        new_node[member] = remap[node_of[member]] + (~go_left).astype(np.int64)
+        keep = new_node >= 0
+        bins, g, h, sub, node_of = bins[keep], g[keep], h[keep], sub[keep], new_node[keep]
+        n = bins.shape[0]
+        open_ids = next_ids
+    return Tree(*(np.asarray(a) for a in (feature, threshold, left, right, value)))
+
+
+def predict_tree(t: Tree, bins: np.ndarray) -> np.ndarray:
+    cur = np.zeros(bins.shape[0], dtype=np.int64)
+    rows = np.arange(bins.shape[0])
+    while True:
+        f = t.feature[cur]
+        inner = f >= 0
+        if not inner.any():
+            return t.value[cur]
+        go_left = bins[rows, np.where(inner, f, 0)] <= t.threshold[cur]
+        cur = np.where(inner, np.where(go_left, t.left[cur], t.right[cur]), cur)
+
+
+@dataclass
+class Ensemble:
+    edges: list[np.ndarray]
+    trees: list[Tree] = field(default_factory=list)
+    base: float = 0.0
+    scale: float = 1.0  # learning rate for boosting, 1 / n_trees for a forest
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        b = apply_bins(x, self.edges)
+        out = np.full(x.shape[0], self.base)
+        for t in self.trees:
+            out += self.scale * predict_tree(t, b)
+        return out
+
+
+def fit_boosted(
+    x: np.ndarray, y: np.ndarray, n_trees: int = 500, max_depth: int = 6, learning_rate: float = 0.05,
+    subsample: float = 0.8, colsample: float = 0.8, lam: float = 1.0, min_child: float = 1.0,
+    max_bins: int = 64, seed: int = 42,
+) -> Ensemble:
+    """Gradient-boosted trees on squared error."""
+    rng = np.random.default_rng(seed)
+    edges = bin_edges(x, max_bins)
+    bins = apply_bins(x, edges)
+    model = Ensemble(edges, base=float(y.mean()) if len(y) else 0.0, scale=learning_rate)
+    pred = np.full(len(y), model.base)
+    nf = x.shape[1]
+    k = max(1, int(round(colsample * nf)))
+    for _ in range(n_trees):
+        rows = rng.random(len(y)) < subsample
+        feats = np.sort(rng.choice(nf, size=k, replace=False))
+        g = np.where(rows, pred - y, 0.0)
+        h = rows.astype(float)
+        t = grow(bins, g, h, feats, max_bins, max_depth, lam, min_child)
+        model.trees.append(t)
+        pred += learning_rate * predict_tree(t, bins)
+    return model
+
+
+def fit_forest(
+    x: np.ndarray, y: np.ndarray, n_trees: int = 100, max_depth: int = 10, min_child: float = 1.0,
+    max_bins: int = 64, seed: int = 42,
+) -> Ensemble:
+    """Random forest: bootstrap-weighted trees, every feature considered at each split."""
+    rng = np.random.default_rng(seed)
+    edges = bin_edges(x, max_bins)
+    bins = apply_bins(x, edges)
+    model = Ensemble(edges, base=0.0, scale=1.0 / max(n_trees, 1))
+    feats = np.arange(x.shape[1])
+    for _ in range(n_trees):
+        w = rng.multinomial(len(y), np.full(len(y), 1.0 / len(y))).astype(float) if len(y) else np.zeros(0)
+        t = grow(bins, -w * y, w, feats, max_bins, max_depth, 0.0, min_child)
+        model.trees.append(t)
+    return model
+
+
+def to_record(m: Ensemble) -> dict:
+    """Arrays of a fitted ensemble, ready to be a row of a Spark table."""
+    return {
+        "edges": [e.tolist() for e in m.edges],
+        "base": m.base,
+        "scale": m.scale,
+        "trees": [
+            {"feature": t.feature.tolist(), "threshold": t.threshold.tolist(), "left": t.left.tolist(),
+             "right": t.right.tolist(), "value": t.value.tolist()}
+            for t in m.trees
+        ],
+    }
+
+
+def from_record(r: dict) -> Ensemble:
+    trees = [Tree(*(np.asarray(t[k]) for k in ("feature", "threshold", "left", "right", "value"))) for t in r["trees"]]
+    return Ensemble([np.asarray(e, dtype=float) for e in r["edges"]], trees, float(r["base"]), float(r["scale"]))
