@@ -40,7 +40,10 @@ class Tree:
     value: np.ndarray
 
 
+# Dense histograms while they are not much larger than the samples they summarise; sparse
+# (only the node and bin pairs present) once a level has many small nodes.
 DENSE_LIMIT = 1 << 21
+DENSE_PER_SAMPLE = 8
 
 
 def _best_dense(node_of, sub, g, h, k, n_bins, lam, min_child):
@@ -97,46 +100,56 @@ def grow(
     lam: float,
     min_child: float,
 ) -> Tree:
-    """One tree on gradient statistics, level by level. Samples with h == 0 do not count."""
+    """One tree on gradient statistics, level by level. Samples with h == 0 do not count.
+
+    Node tables are numpy arrays filled a whole level at a time (a tree over n samples has at
+    most 2n - 1 nodes), so deep trees cost no Python work per node."""
     keep = h > 0
     bins, g, h = bins[keep], g[keep], h[keep]
     n = bins.shape[0]
-    feature, threshold, left, right, value = [-1], [0], [-1], [-1], [0.0]
+    cap = 2 * max(n, 1) + 1
+    feature = np.full(cap, -1, dtype=np.int64)
+    threshold = np.zeros(cap, dtype=np.int64)
+    left = np.full(cap, -1, dtype=np.int64)
+    right = np.full(cap, -1, dtype=np.int64)
+    value = np.zeros(cap)
     node_of = np.zeros(n, dtype=np.int64)  # index into this level's open nodes
-    open_ids = [0]
+    open_ids = np.zeros(1, dtype=np.int64)
+    used = 1
     sub = bins[:, feats]
     for depth in range(max_depth + 1):
         k = len(open_ids)
         Gt = np.bincount(node_of, weights=g, minlength=k)
         Ht = np.bincount(node_of, weights=h, minlength=k)
-        for i, nid in enumerate(open_ids):
-            value[nid] = -Gt[i] / (Ht[i] + lam) if Ht[i] + lam > 0 else 0.0
+        with np.errstate(divide="ignore", invalid="ignore"):
+            value[open_ids] = np.where(Ht + lam > 0, -Gt / (Ht + lam), 0.0)
         if depth == max_depth or n == 0:
             break
-        finder = _best_dense if k * sub.shape[1] * n_bins <= DENSE_LIMIT else _best_sparse
+        dense = k * sub.shape[1] * n_bins <= DENSE_LIMIT and k * n_bins <= DENSE_PER_SAMPLE * n
+        finder = _best_dense if dense else _best_sparse
         best_gain, f_best, b_best = finder(node_of, sub, g, h, k, n_bins, lam, min_child)
         split = best_gain > 1e-12
-        if not split.any():
+        m = int(split.sum())
+        if m == 0:
             break
-        next_ids, remap = [], np.full(k, -1, dtype=np.int64)
-        for i, nid in enumerate(open_ids):
-            if not split[i]:
-                continue
-            feature[nid], threshold[nid] = int(feats[f_best[i]]), int(b_best[i])
-            for side in (left, right):
-                side[nid] = len(feature)
-                feature.append(-1), threshold.append(0), left.append(-1), right.append(-1), value.append(0.0)
-            remap[i] = len(next_ids)
-            next_ids += [left[nid], right[nid]]
+        sel = open_ids[split]
+        feature[sel] = feats[f_best[split]]
+        threshold[sel] = b_best[split]
+        left[sel] = used + 2 * np.arange(m)
+        right[sel] = left[sel] + 1
+        remap = np.full(k, -1, dtype=np.int64)
+        remap[split] = 2 * np.arange(m)
+        next_ids = used + np.arange(2 * m)
+        used += 2 * m
         member = split[node_of]
         go_left = sub[member, f_best[node_of[member]]] <= b_best[node_of[member]]
         new_node = np.full(n, -1, dtype=np.int64)
         new_node[member] = remap[node_of[member]] + (~go_left).astype(np.int64)
         keep = new_node >= 0
-        bins, g, h, sub, node_of = bins[keep], g[keep], h[keep], sub[keep], new_node[keep]
-        n = bins.shape[0]
+        g, h, sub, node_of = g[keep], h[keep], sub[keep], new_node[keep]
+        n = len(g)
         open_ids = next_ids
-    return Tree(*(np.asarray(a) for a in (feature, threshold, left, right, value)))
+    return Tree(feature[:used], threshold[:used], left[:used], right[:used], value[:used])
 
 
 def predict_tree(t: Tree, bins: np.ndarray) -> np.ndarray:

@@ -185,11 +185,9 @@ def test_chunked_windows_equal_plain_windows(spark, chunk):
                                                                "m": F.avg("v").over(w.rowsBetween(-2, 0))}, before=3, after=2, chunk=chunk)
     w = Window.partitionBy("series_id").orderBy("ts")
     exp = df.select("series_id", "ts", F.lag("v", 3).over(w).alias("l3"), F.lead("v", 2).over(w).alias("n2"), F.avg("v").over(w.rowsBetween(-2, 0)).alias("m"))
-    key = lambda r: (r.series_id, r.ts)
     g = sorted(((r.series_id, r.ts, r.l3, r.n2, round(r.m, 9)) for r in got.collect()), key=lambda x: x[:2])
     e = sorted(((r.series_id, r.ts, r.l3, r.n2, round(r.m, 9)) for r in exp.collect()), key=lambda x: x[:2])
     assert g == e
-    assert key is not None
 
 
 def test_min_norm_least_squares_matches_numpy(spark):
