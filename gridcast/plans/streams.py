@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from gridcast.operators.clean import WEATHER_MEASURES
 from gridcast.plans.staging import CLEAN_LOAD_CTE, STAGE_WEATHER_SQL
 from gridcast.session import run_dir
-from gridcast.streaming.ingest import stream_live_actuals, stream_load_to_staging, stream_table_feed, stream_weather_to_staging
+from gridcast.streaming.ingest import (
+    LOAD_STAGING_SCHEMA, WEATHER_STAGING_SCHEMA, stream_live_actuals, stream_load_to_staging, stream_table_feed, stream_weather_to_staging,
+)
+
+FEED_SCHEMA = "series_id string, ts timestamp_ntz, load_mw double, kind string, batch_id long"
 
 
 FIRST_ARRIVAL_CTE = CLEAN_LOAD_CTE + """,
@@ -68,7 +72,7 @@ def stream_load_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Load readings streamed into staging with insert-if-absent; the staged rows."""
     out = run_dir(spark, "stream_load")
     staging = run_load_stream(spark, f"{root}/load_readings.parquet", out)
-    return spark.read.parquet(staging).select("series_id", "ts", "load_mw", "source", "inserted_at", "is_processed")
+    return spark.read.schema(LOAD_STAGING_SCHEMA).parquet(staging).select("series_id", "ts", "load_mw", "source", "inserted_at", "is_processed")
 
 
 def stream_weather_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -76,17 +80,16 @@ def stream_weather_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "stream_weather")
     q = stream_weather_to_staging(reading_stream(spark, f"{root}/weather_readings.parquet"), f"{out}/stg_weather", f"{out}/_ckpt_weather")
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/stg_weather").select("station_id", "ts", *WEATHER_MEASURES, "source")
+    return spark.read.schema(WEATHER_STAGING_SCHEMA).parquet(f"{out}/stg_weather").select("station_id", "ts", *WEATHER_MEASURES, "source")
 
 
 def staging_insert_feed(spark: SparkSession, root: str) -> DataFrame:
     """Every row inserted into load staging, emitted once by a stream over the staging table."""
     out = run_dir(spark, "insert_feed")
     staging = run_load_stream(spark, f"{root}/load_readings.parquet", out)
-    schema = spark.read.parquet(staging).schema
-    q = stream_table_feed(spark, staging, schema, f"{out}/feed", f"{out}/_ckpt_feed")
+    q = stream_table_feed(spark, staging, LOAD_STAGING_SCHEMA, f"{out}/feed", f"{out}/_ckpt_feed")
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/feed").select("series_id", "ts", "load_mw", "source")
+    return spark.read.schema(LOAD_STAGING_SCHEMA).parquet(f"{out}/feed").select("series_id", "ts", "load_mw", "source")
 
 
 def live_actuals_feed(spark: SparkSession, root: str, start: str = "2024-12-01 00:00:00") -> DataFrame:
@@ -96,4 +99,4 @@ def live_actuals_feed(spark: SparkSession, root: str, start: str = "2024-12-01 0
         reading_stream(spark, f"{root}/load_readings.parquet"), f"{out}/stg_load", f"{out}/feed", f"{out}/cursors", f"{out}/_ckpt", start
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/feed").select("series_id", "ts", "load_mw", "kind")
+    return spark.read.schema(FEED_SCHEMA).parquet(f"{out}/feed").select("series_id", "ts", "load_mw", "kind")

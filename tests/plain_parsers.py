@@ -53,7 +53,7 @@ def grid(file_id, path, body):
     if ti is None or li is None:
         return []
     out = []
-    zone = ZoneInfo("America/Halifax")
+    zone = ZoneInfo("Canada/Atlantic")
     for n, line in enumerate(lines[1:], start=1):
         cells = rows_of(line)
         if len(cells) > len(header):

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from gridcast.plans import ingest_files
-from tests import landed_reference as ref
+from tests import plain_parsers as ref
 
 
 def _deliveries(root):
