@@ -122,6 +122,11 @@ win AS (SELECT series_id, ts, load_mw FROM staged
         WHERE load_mw IS NOT NULL AND ts >= TIMESTAMP '2023-01-01 00:00:00' AND ts < TIMESTAMP '2025-01-01 00:00:00')
 SELECT * FROM win WHERE series_id IN (SELECT series_id FROM win GROUP BY series_id HAVING count(*) >= 1000)"""
 
+TRAINING_FAILURES_SQL = f"""WITH {STAGED_LOAD_CTE}
+SELECT series_id, count(*) AS rows, 'fewer than 1000 rows' AS reason FROM staged
+WHERE load_mw IS NOT NULL AND ts >= TIMESTAMP '2023-01-01 00:00:00' AND ts < TIMESTAMP '2025-01-01 00:00:00'
+GROUP BY series_id HAVING count(*) < 1000"""
+
 REPLAY_RECENT_SQL = f"""WITH {FACT_CTE}
 SELECT series_id, ts, load_mw, temp_c, 'historical' AS kind FROM (
   SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY ts) AS rn FROM fact
@@ -238,13 +243,13 @@ def _window_rows(spark: SparkSession, root: str, as_of: str) -> DataFrame:
 
 def training_window(spark: SparkSession, root: str, as_of: str = "2025-01-01 00:00:00", min_rows: int = 1000) -> DataFrame:
     """Load history of the two calendar years before ``as_of``; series below ``min_rows`` fail
-    and contribute nothing (``training_window_failures`` lists them)."""
+    and contribute nothing (``training_failures`` lists them)."""
     rows = _window_rows(spark, root, as_of)
     ok = rows.groupBy("series_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_rows).select("series_id")
     return rows.join(ok, "series_id", "left_semi")
 
 
-def training_window_failures(spark: SparkSession, root: str, as_of: str = "2025-01-01 00:00:00", min_rows: int = 1000) -> DataFrame:
+def training_failures(spark: SparkSession, root: str, as_of: str = "2025-01-01 00:00:00", min_rows: int = 1000) -> DataFrame:
     """Series refused by the training window, with the rows they had."""
     rows = _window_rows(spark, root, as_of)
     return rows.groupBy("series_id").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") < min_rows).withColumn(

@@ -70,7 +70,7 @@ def ingest_load_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def ingest_load_file_counts(spark: SparkSession, root: str, lo: float = LOAD_MIN_MW, hi: float = LOAD_MAX_MW) -> DataFrame:
+def ingest_file_counts(spark: SparkSession, root: str, lo: float = LOAD_MIN_MW, hi: float = LOAD_MAX_MW) -> DataFrame:
     """Per feed: readings parsed, dropped as dirty (out of range) and skipped as duplicates."""
     parsed = parsed_load_readings(spark, root)
     per_feed = parsed.groupBy("source").agg(

@@ -127,3 +127,11 @@ def test_report_fixture(spark):
 
     got = sorted((r.file_id, r.ts, r.load_mw) for r in parse_report_html(df).collect())
     assert got == [(1, dt.datetime(2024, 2, 3, 14, 30, 10), 1412.5), (2, t, 1010.0)]
+
+
+def test_ingest_file_counts_add_up(spark, root):
+    counts = {r.source: r for r in ingest_files.ingest_file_counts(spark, root).collect()}
+    staged = {r.source: r["count"] for r in ingest_files.ingest_load_files(spark, root).groupBy("source").count().collect()}
+    for src, r in counts.items():
+        assert r.parsed == r.dirty + r.skipped + r.inserted and min(r.dirty, r.skipped, r.inserted) >= 0
+        assert r.inserted == staged.get(src, 0)
