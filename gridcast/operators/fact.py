@@ -59,10 +59,16 @@ def fact_columns(df: DataFrame) -> DataFrame:
     ).select(*FACT_COLUMNS)
 
 
-def build_fact(staged: DataFrame, registry: DataFrame, weather: DataFrame) -> DataFrame:
-    """Fact rows for every staged key, lags counted in rows of the series."""
+def build_fact(staged: DataFrame, registry: DataFrame, weather: DataFrame, lags: bool = True) -> DataFrame:
+    """Fact rows for every staged key, lags counted in rows of the series.
+
+    With ``lags=False`` the two lag columns are left NULL and the positional pass they need is
+    skipped (model features do not use them)."""
     joined = join_weather(staged.select("series_id", "ts", "load_mw"), registry, weather)
-    lagged = lag_rows(joined, ["series_id"], "load_mw", {"lag_24": 24, "lag_168": 168}).drop("_pos")
+    if lags:
+        lagged = lag_rows(joined, ["series_id"], "load_mw", {"lag_24": 24, "lag_168": 168}).drop("_pos")
+    else:
+        lagged = joined.withColumns({"lag_24": F.lit(None).cast("double"), "lag_168": F.lit(None).cast("double")})
     return fact_columns(lagged)
 
 

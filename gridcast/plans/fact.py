@@ -141,9 +141,9 @@ def load_with_weather(spark: SparkSession, root: str, floor_to_hour: bool = Fals
     return join_weather(staged_load(spark, root).select("series_id", "ts", "load_mw"), registry(spark, root), staged_weather(spark, root), floor_to_hour)
 
 
-def fact_table(spark: SparkSession, root: str) -> DataFrame:
+def fact_table(spark: SparkSession, root: str, lags: bool = True) -> DataFrame:
     """The fact rows of every staged key (see ``gridcast.operators.fact.build_fact``)."""
-    return build_fact(staged_load(spark, root), registry(spark, root), staged_weather(spark, root))
+    return build_fact(staged_load(spark, root), registry(spark, root), staged_weather(spark, root), lags)
 
 
 def join_load_weather(spark: SparkSession, root: str, floor_to_hour: bool = False) -> DataFrame:
@@ -174,8 +174,8 @@ def build_fact_table(spark: SparkSession, root: str) -> DataFrame:
     return fact_table(spark, root)
 
 
-def imputed_fact(spark: SparkSession, root: str) -> DataFrame:
-    return impute(fact_table(spark, root))
+def imputed_fact(spark: SparkSession, root: str, lags: bool = True) -> DataFrame:
+    return impute(fact_table(spark, root, lags))
 
 
 def impute_defaults(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +185,7 @@ def impute_defaults(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_weather(spark: SparkSession, root: str) -> DataFrame:
     """Trailing 24-row means of imputed temperature and wind per series."""
-    return with_rolling(imputed_fact(spark, root).select("series_id", "ts", "temp_c", "windspeed_kmh")).select(
+    return with_rolling(imputed_fact(spark, root, lags=False).select("series_id", "ts", "temp_c", "windspeed_kmh")).select(
         "series_id", "ts", "temp_rolling_24", "wind_rolling_24"
     )
 
@@ -206,7 +206,7 @@ def horizon_targets(spark: SparkSession, root: str) -> DataFrame:
 
 def features(spark: SparkSession, root: str, use_weather: bool = True, use_rolling: bool = True) -> DataFrame:
     """Feature rows with ``target_load``, ``target_ts``, ``load_mw`` and position ``_pos``."""
-    return engineer(imputed_fact(spark, root), use_weather, use_rolling)
+    return engineer(imputed_fact(spark, root, lags=False), use_weather, use_rolling)
 
 
 def engineer_features(spark: SparkSession, root: str, use_weather: bool = True, use_rolling: bool = True) -> DataFrame:
