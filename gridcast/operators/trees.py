@@ -46,13 +46,21 @@ DENSE_LIMIT = 1 << 21
 DENSE_PER_SAMPLE = 8
 
 
-def _best_dense(node_of, sub, g, h, k, n_bins, lam, min_child):
-    """Best (gain, feature position, bin) per open node from dense (node, feature, bin) histograms."""
+def _best_dense(node_of, sub, g, h, k, n_bins, lam, min_child, fb=None, unit_h=False):
+    """Best (gain, feature position, bin) per open node from dense (node, feature, bin) histograms.
+
+    ``fb`` holds each sample's feature-major bin offsets; with ``unit_h`` every hessian is 1 and
+    the hessian histogram is a plain count."""
     nf = sub.shape[1]
-    base = node_of[:, None] * (nf * n_bins) + np.arange(nf)[None, :] * n_bins + sub
+    if fb is None:
+        fb = np.arange(nf)[None, :] * n_bins + sub
+    base = (node_of[:, None] * (nf * n_bins) + fb).ravel()
     size = k * nf * n_bins
-    G = np.bincount(base.ravel(), weights=np.repeat(g, nf), minlength=size).reshape(k, nf, n_bins)
-    H = np.bincount(base.ravel(), weights=np.repeat(h, nf), minlength=size).reshape(k, nf, n_bins)
+    G = np.bincount(base, weights=np.repeat(g, nf), minlength=size).reshape(k, nf, n_bins)
+    if unit_h:
+        H = np.bincount(base, minlength=size).reshape(k, nf, n_bins).astype(float)
+    else:
+        H = np.bincount(base, weights=np.repeat(h, nf), minlength=size).reshape(k, nf, n_bins)
     Gt, Ht = G[:, 0, :].sum(axis=1), H[:, 0, :].sum(axis=1)
     GL, HL = np.cumsum(G, axis=2), np.cumsum(H, axis=2)
     GR, HR = Gt[:, None, None] - GL, Ht[:, None, None] - HL
@@ -117,6 +125,8 @@ def grow(
     open_ids = np.zeros(1, dtype=np.int64)
     used = 1
     sub = bins[:, feats]
+    unit_h = bool(np.all(h == 1.0))
+    fb = np.arange(len(feats))[None, :] * n_bins + sub
     for depth in range(max_depth + 1):
         k = len(open_ids)
         Gt = np.bincount(node_of, weights=g, minlength=k)
@@ -126,8 +136,10 @@ def grow(
         if depth == max_depth or n == 0:
             break
         dense = k * sub.shape[1] * n_bins <= DENSE_LIMIT and k * n_bins <= DENSE_PER_SAMPLE * n
-        finder = _best_dense if dense else _best_sparse
-        best_gain, f_best, b_best = finder(node_of, sub, g, h, k, n_bins, lam, min_child)
+        if dense:
+            best_gain, f_best, b_best = _best_dense(node_of, sub, g, h, k, n_bins, lam, min_child, fb, unit_h)
+        else:
+            best_gain, f_best, b_best = _best_sparse(node_of, sub, g, h, k, n_bins, lam, min_child)
         split = best_gain > 1e-12
         m = int(split.sum())
         if m == 0:
@@ -146,7 +158,7 @@ def grow(
         new_node = np.full(n, -1, dtype=np.int64)
         new_node[member] = remap[node_of[member]] + (~go_left).astype(np.int64)
         keep = new_node >= 0
-        g, h, sub, node_of = g[keep], h[keep], sub[keep], new_node[keep]
+        g, h, sub, fb, node_of = g[keep], h[keep], sub[keep], fb[keep], new_node[keep]
         n = len(g)
         open_ids = next_ids
     return Tree(feature[:used], threshold[:used], left[:used], right[:used], value[:used])
