@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.columns import hours_between, ntz, priority, round2
 from gridcast.functions.sequence import lag_rows
-from gridcast.functions.spine import explode_hours, is_whole_hour, spine_hours
+from gridcast.functions.spine import is_whole_hour, spine_hours
 from gridcast.operators.clean import WEATHER_MEASURES
 from gridcast.operators.clean import clean_load as clean_load_rows
 from gridcast.operators.staging import LOAD_SOURCE_PRIORITY, load_preference
@@ -153,12 +153,25 @@ FROM wstaged GROUP BY 1, 2"""
 
 
 def missing_hours(spark: SparkSession, root: str, start: str = SPINE_START, end: str = SPINE_END) -> DataFrame:
-    """Hours of the inclusive hourly spine that a staged series has no reading for."""
+    """Hours of the inclusive hourly spine that a staged series has no reading for.
+
+    Derived from the holes between consecutive whole-hour readings of each series (plus the
+    stretches before the first and after the last), so the work follows the data and the
+    answer, not series x spine length. Readings with minutes or seconds fill no hour."""
     staged = staged_load(spark, root)
     series = staged.select("series_id").distinct()
-    spine = explode_hours(series, start, end, out="missing_ts")
-    have = staged.select("series_id", F.col("ts").alias("missing_ts"))
-    return spine.join(have, ["series_id", "missing_ts"], "left_anti")
+    s, e = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    first_hour = ntz(F.date_trunc("hour", s + F.expr("INTERVAL 1 HOUR") - F.expr("INTERVAL 1 MICROSECOND")))
+    last_hour = ntz(F.date_trunc("hour", e))
+    hourly = staged.filter(is_whole_hour("ts") & (F.col("ts") >= s) & (F.col("ts") <= e)).select("series_id", "ts")
+    one = F.expr("INTERVAL 1 HOUR")
+    inner = lag_rows(hourly, ["series_id"], "ts", {"_prev": 1}).select(
+        "series_id", F.coalesce(F.col("_prev") + one, first_hour).alias("lo"), (F.col("ts") - one).alias("hi")
+    )
+    tail = hourly.groupBy("series_id").agg(F.max("ts").alias("_last")).select("series_id", (F.col("_last") + one).alias("lo"), last_hour.alias("hi"))
+    empty = series.join(hourly.select("series_id").distinct(), "series_id", "left_anti").select("series_id", first_hour.alias("lo"), last_hour.alias("hi"))
+    ranges = inner.unionByName(tail).unionByName(empty).filter(F.col("lo") <= F.col("hi"))
+    return ranges.select("series_id", F.explode(F.sequence("lo", "hi", one)).alias("missing_ts"))
 
 
 def gaps(staged: DataFrame, min_hours: float = 2.0) -> DataFrame:

@@ -256,3 +256,12 @@ def test_load_in_range_date_only_end(spark):
 
 def test_invalid_horizon_yields_nothing(spark, data_root):
     assert forecasts.filter_predictions(spark, f"{data_root}/sf0.001", horizon="H9").count() == 0
+
+
+def test_missing_hours_from_holes(spark):
+    d = T(2024, 3, 1)
+    rows = [reading("S", d, 500.0), reading("S", d + dt.timedelta(minutes=30), 500.0), reading("S", d + dt.timedelta(hours=3), 500.0),
+            reading("U", d + dt.timedelta(hours=1, minutes=15), 500.0), reading("S", d - dt.timedelta(hours=2), 500.0)]
+    root = make_root(spark, load_readings=rows)
+    got = sorted((r.series_id, r.missing_ts.hour) for r in quality.missing_hours(spark, root, "2024-03-01 00:00:00", "2024-03-01 05:00:00").collect())
+    assert got == [("S", 1), ("S", 2), ("S", 4), ("S", 5)] + [("U", h) for h in range(6)]
