@@ -178,11 +178,6 @@ def hours_between(later: str | Column, earlier: str | Column) -> Column:
     return us.cast("double") / F.lit(3_600_000_000.0)
 
 
-def parse_ts(text: str | Column) -> Column:
-    """Naive timestamp from text, NULL if it does not parse."""
-    return F.try_to_timestamp(col(text)).cast("timestamp_ntz")
-
-
 def end_of_day_if_date(text: str) -> Column:
     """A date-only bound means the last microsecond of that day; a full time is taken as is."""
     if len(text.strip()) == 10:

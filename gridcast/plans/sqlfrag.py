@@ -4,8 +4,3 @@
 def round2_sql(expr: str) -> str:
     """Half-up rounding of a double's shortest decimal text to two places (as Spark's round)."""
     return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE)"
-
-
-def priority_sql(col: str, order: tuple[str, ...]) -> str:
-    whens = " ".join(f"WHEN '{v}' THEN {i}" for i, v in enumerate(order))
-    return f"CASE {col} {whens} ELSE {len(order)} END"

@@ -265,3 +265,19 @@ def test_missing_hours_from_holes(spark):
     root = make_root(spark, load_readings=rows)
     got = sorted((r.series_id, r.missing_ts.hour) for r in quality.missing_hours(spark, root, "2024-03-01 00:00:00", "2024-03-01 05:00:00").collect())
     assert got == [("S", 1), ("S", 2), ("S", 4), ("S", 5)] + [("U", h) for h in range(6)]
+
+
+def test_geojson_zone_file(spark, tmp_path):
+    from gridcast.sources.zones import read_geojson_zones, with_zone_key
+
+    # Made-up zone collection; the second feature has no id.
+    doc = {"type": "FeatureCollection", "features": [
+        {"type": "Feature", "id": "zn_a", "properties": {"name": "A", "population": 10, "commercial_area_pct": 20.0, "industrial_area_pct": 5.0},
+         "geometry": {"type": "Polygon", "coordinates": [[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]}},
+        {"type": "Feature", "properties": {"name": "B"}, "geometry": {"type": "Polygon", "coordinates": [[[2.0, 2.0], [3.0, 2.0], [2.0, 2.0]]]}},
+    ]}
+    path = tmp_path / "zones.geojson"
+    path.write_text(json.dumps(doc))
+    z = {r.feature_index: r for r in with_zone_key(read_geojson_zones(spark, str(path))).collect()}
+    assert (z[0].zone_key, z[0].zone_name, z[0].population) == ("zn_a", "A", 10)
+    assert z[1].zone_key == "zone_1" and z[1].population is None
