@@ -73,28 +73,29 @@ def _best_dense(node_of, sub, g, h, k, n_bins, lam, min_child, fb=None, unit_h=F
 
 
 def _best_sparse(node_of, sub, g, h, k, n_bins, lam, min_child):
-    """The same from sparse histograms of only the (node, bin) pairs present, for wide levels."""
+    """The same from sparse histograms of only the (node, feature, bin) triples present, for
+    wide levels: one sort of all triples instead of dense per-node arrays."""
+    nf = sub.shape[1]
     Gt = np.bincount(node_of, weights=g, minlength=k)
     Ht = np.bincount(node_of, weights=h, minlength=k)
+    key = ((node_of[:, None] * nf + np.arange(nf)[None, :]) * n_bins + sub).ravel()
+    uk, inv = np.unique(key, return_inverse=True)
+    cg = np.cumsum(np.bincount(inv, weights=np.repeat(g, nf)))
+    ch = np.cumsum(np.bincount(inv, weights=np.repeat(h, nf)))
+    seg, b = uk // n_bins, uk % n_bins
+    node = seg // nf
+    starts = np.r_[0, np.flatnonzero(np.diff(seg)) + 1]
+    first = np.repeat(starts, np.diff(np.r_[starts, len(uk)]))
+    GL = cg - np.where(first > 0, cg[first - 1], 0.0)
+    HL = ch - np.where(first > 0, ch[first - 1], 0.0)
+    GR, HR = Gt[node] - GL, Ht[node] - HL
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = GL**2 / (HL + lam) + GR**2 / (HR + lam) - Gt[node] ** 2 / (Ht[node] + lam)
+    gain[(HL < min_child) | (HR < min_child) | ~np.isfinite(gain)] = -np.inf
+    order = np.lexsort((-gain, node))
+    top = order[np.r_[0, np.flatnonzero(np.diff(node[order])) + 1]]
     best_gain, best_f, best_b = np.full(k, -np.inf), np.zeros(k, dtype=np.int64), np.zeros(k, dtype=np.int64)
-    for j in range(sub.shape[1]):
-        uk, inv = np.unique(node_of * n_bins + sub[:, j], return_inverse=True)
-        cg, ch = np.cumsum(np.bincount(inv, weights=g)), np.cumsum(np.bincount(inv, weights=h))
-        node, b = uk // n_bins, uk % n_bins
-        starts = np.r_[0, np.flatnonzero(np.diff(node)) + 1]
-        first = np.repeat(starts, np.diff(np.r_[starts, len(uk)]))
-        before_g = np.where(first > 0, cg[first - 1], 0.0)
-        before_h = np.where(first > 0, ch[first - 1], 0.0)
-        GL, HL = cg - before_g, ch - before_h
-        GR, HR = Gt[node] - GL, Ht[node] - HL
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = GL**2 / (HL + lam) + GR**2 / (HR + lam) - Gt[node] ** 2 / (Ht[node] + lam)
-        gain[(HL < min_child) | (HR < min_child) | ~np.isfinite(gain)] = -np.inf
-        order = np.lexsort((-gain, node))
-        top = order[np.r_[0, np.flatnonzero(np.diff(node[order])) + 1]]
-        better = gain[top] > best_gain[node[top]]
-        sel = top[better]
-        best_gain[node[sel]], best_f[node[sel]], best_b[node[sel]] = gain[sel], j, b[sel]
+    best_gain[node[top]], best_f[node[top]], best_b[node[top]] = gain[top], seg[top] % nf, b[top]
     return best_gain, best_f, best_b
 
 
