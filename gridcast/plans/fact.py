@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.columns import HORIZONS
 from gridcast.functions.sequence import lag_rows, over_chunks, with_position
-from gridcast.operators.fact import FACT_COLUMNS, build_fact, join_weather, time_lags
+from gridcast.operators.fact import build_fact, join_weather, time_lags
 from gridcast.operators.features import IMPUTED_COLUMNS, engineer, explode_horizons, horizon_columns, impute, with_rolling
 from gridcast.plans.staging import STAGED_LOAD_CTE, STAGED_WEATHER_CTE, staged_load, staged_weather
 from gridcast.sources.tables import read_table

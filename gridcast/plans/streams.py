@@ -5,7 +5,6 @@ checkpoint directory, and returns what the stream wrote."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridcast.operators.clean import WEATHER_MEASURES
 from gridcast.plans.staging import CLEAN_LOAD_CTE, STAGE_WEATHER_SQL

@@ -5,7 +5,6 @@ They follow the feed rules line by line with the csv module, one file at a time.
 from __future__ import annotations
 
 import csv
-import io
 import re
 from datetime import datetime, timezone
 from zoneinfo import ZoneInfo
