@@ -292,12 +292,13 @@ def domain_audit(spark: SparkSession, root: str) -> DataFrame:
             chk, bad = _range_rule(F.col(c), lo, hi)
         aggs += [chk.alias(f"wn{i}"), bad.alias(f"wb{i}")]
     weather = weather_readings(spark, root).agg(*aggs)
-    both = load.crossJoin(weather)
-    entries = [F.struct(F.lit("load_null").alias("rule"), F.col("n0").alias("checked"), F.col("b0").alias("violations")),
-               F.struct(F.lit("load_out_of_range").alias("rule"), F.col("n1").alias("checked"), F.col("b1").alias("violations"))]
-    for i, (name, *_rest) in enumerate(rules):
-        entries.append(F.struct(F.lit(name).alias("rule"), F.col(f"wn{i}").alias("checked"), F.col(f"wb{i}").alias("violations")))
-    return both.select(F.explode(F.array(*entries)).alias("r")).select("r.rule", "r.checked", "r.violations")
+    load_rules = [F.struct(F.lit("load_null").alias("rule"), F.col("n0").alias("checked"), F.col("b0").alias("violations")),
+                  F.struct(F.lit("load_out_of_range").alias("rule"), F.col("n1").alias("checked"), F.col("b1").alias("violations"))]
+    weather_rules = [F.struct(F.lit(name).alias("rule"), F.col(f"wn{i}").alias("checked"), F.col(f"wb{i}").alias("violations"))
+                     for i, (name, *_rest) in enumerate(rules)]
+    a = load.select(F.explode(F.array(*load_rules)).alias("r"))
+    b = weather.select(F.explode(F.array(*weather_rules)).alias("r"))
+    return a.unionByName(b).select("r.rule", "r.checked", "r.violations")
 
 
 def duplicate_rate_by_source(spark: SparkSession, root: str) -> DataFrame:

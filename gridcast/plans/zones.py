@@ -69,16 +69,16 @@ def allocation(spark: SparkSession, root: str, series: str = SYSTEM_SERIES, hori
     h = normalise_horizon(horizon)
     runs = latest_run_rows(forecasts_table(spark, root).filter((F.col("series_id") == series) & (F.col("forecast_horizon") == h)))
     if at is None:
-        t = runs.agg(F.max("ts").alias("t"))
+        t = runs.groupBy("series_id").agg(F.max("ts").alias("t"))
     else:
-        t = spark.range(1).select(F.lit(at).cast("timestamp_ntz").alias("t"))
-    pred = runs.join(F.broadcast(t), runs["ts"] == t["t"]).agg(F.sum("predicted_load_mw").alias("pred"))
+        t = spark.range(1).select(F.lit(series).alias("series_id"), F.lit(at).cast("timestamp_ntz").alias("t"))
+    pred = runs.join(F.broadcast(t), "series_id").filter(F.col("ts") == F.col("t")).groupBy("series_id").agg(F.sum("predicted_load_mw").alias("pred"))
     staged = staged_load(spark, root).filter(F.col("series_id") == series)
-    act = staged.join(F.broadcast(t), staged["ts"] == t["t"]).agg(F.max("load_mw").alias("act"))
-    scalars = t.crossJoin(pred).crossJoin(act)  # three single-row aggregates
+    act = staged.join(F.broadcast(t), "series_id").filter(F.col("ts") == F.col("t")).groupBy("series_id").agg(F.max("load_mw").alias("act"))
+    scalars = t.join(pred, "series_id", "left").join(act, "series_id", "left").drop("series_id")  # one row: the series
     zones = scan_zones(spark, root)
     zones = zones.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))).withColumn("_k", F.lit(1))
-    j = zones.join(_one_row(scalars), "_k")
+    j = zones.join(_one_row(scalars), "_k", "left")
     pred_v = F.coalesce(F.col("pred"), F.lit(0.0))
     out = j.select(
         "feature_index",

@@ -281,3 +281,10 @@ def test_geojson_zone_file(spark, tmp_path):
     z = {r.feature_index: r for r in with_zone_key(read_geojson_zones(spark, str(path))).collect()}
     assert (z[0].zone_key, z[0].zone_name, z[0].population) == ("zn_a", "A", 10)
     assert z[1].zone_key == "zone_1" and z[1].population is None
+
+
+def test_allocation_without_forecasts_keeps_every_zone(spark):
+    zs = [(i, f"z{i}", f"Z{i}", 10, 1.0, 1.0, ("Polygon", [[[0.0, 0.0], [1.0, 0.0], [0.0, 0.0]]])) for i in range(3)]
+    root = make_root(spark, zones=zs)
+    rows = zones.allocate_zones(spark, root).collect()
+    assert len(rows) == 3 and all(r.predicted_load_mw == 0.0 and r.actual_load_mw is None and r.residual_mw is None for r in rows)
