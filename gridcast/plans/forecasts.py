@@ -328,10 +328,12 @@ def model_status(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.struct("model_run_at", (-F.col("prediction_id")).alias("nid"), "model_version", "run_rmse", "run_si_pct", "model_algorithm")).alias("r")
     )
     per = newest.select("forecast_horizon", "r.model_version", "r.model_run_at", "r.run_rmse", "r.run_si_pct", "r.model_algorithm")
-    everyone = Window.partitionBy(F.lit(0))
-    return per.withColumn(
-        "horizons_with_run", F.sum(F.col("forecast_horizon").isin(*VALID_HORIZONS).cast("int")).over(everyone).cast("int")
+    # One row per horizon present (a handful); gathered into one group to count them, then spread back.
+    one = per.groupBy(F.lit(0).alias("_g")).agg(
+        F.collect_list(F.struct(*per.columns)).alias("_rows"),
+        F.sum(F.col("forecast_horizon").isin(*VALID_HORIZONS).cast("int")).cast("int").alias("horizons_with_run"),
     )
+    return one.select(F.explode("_rows").alias("_r"), "horizons_with_run").select("_r.*", "horizons_with_run")
 
 
 def with_residuals(forecasts: DataFrame, staged: DataFrame) -> DataFrame:

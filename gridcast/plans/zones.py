@@ -1,11 +1,11 @@
 """Zone views of the newest forecast and actual load: even allocation, snapshots, map features.
 
-The zone table is fixed and tiny (a handful of rows), so it is the one side broadcast; the
-per-series scalars it is combined with are single-row aggregates."""
+The zone table is fixed and tiny (a handful of rows); the per-series figures it is combined
+with are single-row aggregates, attached to every zone without a join."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import load_band, residual_band, round2
@@ -58,9 +58,21 @@ def scan_zones(spark: SparkSession, root: str) -> DataFrame:
     return with_zone_key(read_table(spark, root, "zones"))
 
 
-def _one_row(df: DataFrame) -> DataFrame:
-    """Mark a single-row aggregate for joining onto every zone by a constant key."""
-    return F.broadcast(df.withColumn("_k", F.lit(1)))
+def with_zones(spark: SparkSession, root: str, figures: DataFrame) -> DataFrame:
+    """Every zone paired with the single row of ``figures``, plus ``_n``, the number of zones.
+
+    The zone table is fixed and tiny, so it is gathered into one array; the array and the
+    figures row are combined by a one-group aggregate over their union (no join, so no cross
+    product) and the zones are exploded again."""
+    zones = scan_zones(spark, root)
+    zcols = zones.columns
+    fcols = figures.columns
+    gathered = zones.agg(F.collect_list(F.struct(*zcols)).alias("_zones"))
+    both = gathered.unionByName(figures, allowMissingColumns=True).withColumn("_g", F.lit(0))
+    one = both.groupBy("_g").agg(F.first("_zones", ignorenulls=True).alias("_zones"), *[F.first(c, ignorenulls=True).alias(c) for c in fcols])
+    return one.select(F.explode(F.coalesce("_zones", F.array().cast(gathered.schema["_zones"].dataType))).alias("_z"), F.size("_zones").alias("_n"), *fcols).select(
+        "_z.*", "_n", *fcols
+    )
 
 
 def allocation(spark: SparkSession, root: str, series: str = SYSTEM_SERIES, horizon: str = "H1", at: str | None = None) -> DataFrame:
@@ -75,10 +87,8 @@ def allocation(spark: SparkSession, root: str, series: str = SYSTEM_SERIES, hori
     pred = runs.join(F.broadcast(t), "series_id").filter(F.col("ts") == F.col("t")).groupBy("series_id").agg(F.sum("predicted_load_mw").alias("pred"))
     staged = staged_load(spark, root).filter(F.col("series_id") == series)
     act = staged.join(F.broadcast(t), "series_id").filter(F.col("ts") == F.col("t")).groupBy("series_id").agg(F.max("load_mw").alias("act"))
-    scalars = t.join(pred, "series_id", "left").join(act, "series_id", "left").drop("series_id")  # one row: the series
-    zones = scan_zones(spark, root)
-    zones = zones.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))).withColumn("_k", F.lit(1))
-    j = zones.join(_one_row(scalars), "_k", "left")
+    figures = t.join(pred, "series_id", "left").join(act, "series_id", "left").drop("series_id")
+    j = with_zones(spark, root, figures)
     pred_v = F.coalesce(F.col("pred"), F.lit(0.0))
     out = j.select(
         "feature_index",
@@ -103,10 +113,10 @@ def zone_snapshot(spark: SparkSession, root: str, series: str = SYSTEM_SERIES, h
     h = normalise_horizon(horizon)
     lp = latest_prediction_rows(forecasts_table(spark, root).filter((F.col("series_id") == series) & (F.col("forecast_horizon") == h)))
     la = latest_actual_rows(staged_load(spark, root).filter(F.col("series_id") == series))
-    lp1 = lp.select(F.lit(1).alias("_k"), F.col("predicted_load_mw").alias("_p"), F.col("ts").alias("prediction_ts"))
-    la1 = la.select(F.lit(1).alias("_k"), F.col("load_mw").alias("_a"), F.col("ts").alias("actual_ts"))
-    zones = scan_zones(spark, root).withColumn("_k", F.lit(1))
-    j = zones.join(F.broadcast(lp1), "_k", "left").join(F.broadcast(la1), "_k", "left")
+    lp1 = lp.select(F.col("predicted_load_mw").alias("_p"), F.col("ts").alias("prediction_ts"))
+    la1 = la.select(F.col("load_mw").alias("_a"), F.col("ts").alias("actual_ts"))
+    figures = lp1.unionByName(la1, allowMissingColumns=True)
+    j = with_zones(spark, root, figures)
     p = F.coalesce(F.col("_p"), F.lit(0.0))
     a = F.coalesce(F.col("_a"), F.lit(0.0))
     return j.select("zone_key", p.alias("predicted_load_mw"), "prediction_ts", a.alias("actual_load_mw"), "actual_ts", (a - p).alias("residual_mw"))
