@@ -45,7 +45,14 @@ def ntz(c: Column) -> Column:
 
 
 def hour_floor(c: str | Column = "ts") -> Column:
-    return ntz(F.date_trunc("hour", col(c)))
+    """The whole hour a naive time falls in, built from its own fields (no session zone)."""
+    x = col(c)
+    return F.make_timestamp_ntz(F.year(x), F.month(x), F.dayofmonth(x), F.hour(x), F.lit(0), F.lit(0))
+
+
+def day_floor(c: str | Column = "ts") -> Column:
+    """Midnight of the day a naive time falls in."""
+    return F.to_date(col(c)).cast("timestamp_ntz")
 
 
 def day_of_week(c: str | Column = "ts") -> Column:

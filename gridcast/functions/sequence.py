@@ -33,7 +33,7 @@ def with_position(
     order agrees with ``order``."""
     keys = list(keys)
     first = order[0]
-    bcol = F.col(bucket_col) if bucket_col else F.date_trunc("day", F.col(first)).cast("timestamp_ntz")
+    bcol = F.col(bucket_col) if bucket_col else F.to_date(F.col(first)).cast("timestamp_ntz")
     d = df.withColumn("_bucket", bcol)
     ranked = d.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c) for c in order]))
@@ -117,7 +117,7 @@ def max_before(
     (group, day) buckets and across the small per-bucket table, then the two are combined."""
     keys = list(keys)
     per_step = df.groupBy(*keys, order).agg(F.max(value).alias("_step_max"))
-    per_step = per_step.withColumn("_bucket", F.date_trunc("day", F.col(order)).cast("timestamp_ntz"))
+    per_step = per_step.withColumn("_bucket", F.to_date(F.col(order)).cast("timestamp_ntz"))
     inside = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     per_step = per_step.withColumn("_in", F.max("_step_max").over(inside))
     buckets = per_step.groupBy(*keys, "_bucket").agg(F.max("_step_max").alias("_bmax"))

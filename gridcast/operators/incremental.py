@@ -20,7 +20,7 @@ def window_bounds(as_of: str, start: str | None = None, end: str | None = None)
     last second of the day before ``as_of``. Explicit bounds override both."""
     a = F.lit(as_of).cast("timestamp_ntz")
     ws = F.coalesce(F.col("last_extracted") + F.expr("INTERVAL 1 HOUR"), a - F.expr("INTERVAL 1 DAY"))
-    we = F.date_trunc("day", a).cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND")
+    we = F.to_date(a).cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND")
     if start is not None:
         ws = F.lit(start).cast("timestamp_ntz")
     if end is not None:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import hours_between, ntz, priority, round2
+from gridcast.functions.columns import hour_floor, hours_between, priority, round2
 from gridcast.functions.sequence import lag_rows
 from gridcast.functions.spine import is_whole_hour, spine_hours
 from gridcast.operators.clean import WEATHER_MEASURES
@@ -161,8 +161,8 @@ def missing_hours(spark: SparkSession, root: str, start: str = SPINE_START, end:
     staged = staged_load(spark, root)
     series = staged.select("series_id").distinct()
     s, e = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
-    first_hour = ntz(F.date_trunc("hour", s + F.expr("INTERVAL 1 HOUR") - F.expr("INTERVAL 1 MICROSECOND")))
-    last_hour = ntz(F.date_trunc("hour", e))
+    first_hour = hour_floor(s + F.expr("INTERVAL 1 HOUR") - F.expr("INTERVAL 1 MICROSECOND"))
+    last_hour = hour_floor(e)
     hourly = staged.filter(is_whole_hour("ts") & (F.col("ts") >= s) & (F.col("ts") <= e)).select("series_id", "ts")
     one = F.expr("INTERVAL 1 HOUR")
     inner = lag_rows(hourly, ["series_id"], "ts", {"_prev": 1}).select(
