@@ -39,11 +39,6 @@ def is_valid_load(c: str | Column = "load_mw", lo: float = LOAD_MIN_MW, hi: floa
     return x.isNotNull() & ~F.isnan(x) & (x >= F.lit(lo)) & (x <= F.lit(hi))
 
 
-def ntz(c: Column) -> Column:
-    """Back to a naive timestamp (``date_trunc`` and friends return a zoned one)."""
-    return c.cast("timestamp_ntz")
-
-
 def hour_floor(c: str | Column = "ts") -> Column:
     """The whole hour a naive time falls in, built from its own fields (no session zone)."""
     x = col(c)
