@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from gridcast.llm.storage import table
 
 LIMIT = 4096
-CACHED_CHUNKS = 600_000
+CACHED_CHUNKS = 500_000
 CACHED_PAIRS = 400_000
 #: How the tokenizer writes a space.
 SPACE = "▁"
@@ -41,6 +42,7 @@ class PrefixCounter:
         if any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self.ids) or p.encode("  ½ a ", out_type=str)[-1] != SPACE:
             raise ValueError("this model joins words or changes white space")
         self.chunks: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # chunks not used since the cache was last full
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def steps(self, text: str) -> bytes:
@@ -52,11 +54,9 @@ class PrefixCounter:
         known = self.chunks
         for chunk in chunks:
             if chunk not in known:
-                if len(known) >= CACHED_CHUNKS:
-                    kept = {c: known[c] for c in set(chunks) if c in known}
-                    known.clear()
-                    known.update(kept)
-                known[chunk] = self._chunk_steps(chunk)
+                known[chunk] = self.older.get(chunk) or self._chunk_steps(chunk)
+        if len(known) > CACHED_CHUNKS:
+            self.chunks, self.older = {}, known
         return b"".join(map(known.__getitem__, chunks))
 
     def _chunk_steps(self, chunk: str) -> bytes:
@@ -87,6 +87,12 @@ class PrefixCounter:
         return found
 
 
+@lru_cache(maxsize=1)
+def _counter(model: bytes) -> PrefixCounter:
+    """One for all tasks of a Python process, so that chunks need not be worked out again."""
+    return PrefixCounter(model)
+
+
 def prefix_counts(steps: bytes) -> np.ndarray:
     """The number of tokens of each prefix, the empty one first."""
     counts = np.cumsum(np.frombuffer(steps, np.int8), dtype=np.int64)
@@ -111,7 +117,7 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = LIMIT) -> DataFr
     names = ["doc_id", "n_bytes", "n_tokens", "fitting_chars", "steps"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(model.value)
+        counter = _counter(model.value)
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 part = batch.slice(i, 256)

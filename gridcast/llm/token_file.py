@@ -19,6 +19,7 @@ import string
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ SHARD_TOKENS = 1 << 20
 LEAST_COUNT, ROUND_RULES, ROUNDS = 32, 4096, 3
 #: Pairs are counted in a table of 2 ** SLOT_BITS places.
 SLOT_BITS = 17
-CACHED_WORDS = 800_000
+CACHED_WORDS = 600_000
 _PUNCTUATION = string.punctuation.encode()
 
 SCHEMA = "part int, shard int, first_token long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, alphabet int, rules binary, width int, symbols binary"
@@ -56,15 +57,18 @@ class WordEncoder:
         self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith(end_of_word) for i in range(self.alphabet)])
         self.marks = {b"": b""}
         self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}  # words not used since the cache was last full
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
         words = text.split()
         if missing := {word for word in words if word not in self.words}:
-            if len(self.words) + len(missing) > CACHED_WORDS:
-                self.words.clear()
-                self.marks = {b"": b""}
+            if len(self.words) > CACHED_WORDS:
+                self.words, self.older, self.marks = {}, self.words, {b"": b""}
                 missing = set(words)
+            for word in missing & self.older.keys():
+                self.words[word] = self.older[word]
+                missing.remove(word)
             self._learn(missing)
         return b"".join(map(self.words.__getitem__, words))
 
@@ -104,6 +108,12 @@ class WordEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """One for all tasks of a Python process, so that words need not be learnt again."""
+    return WordEncoder(definition)
+
+
 def compress(ids: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
     """The symbol sequence and the rules (two symbols a row) that give ``ids``."""
     symbols, rules = ids.astype(np.int64), [np.empty((0, 2), np.int64)]
@@ -189,7 +199,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, shard_tokens:
         definition = spark.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(definition.value), TaskContext.get().partitionId()
+        encoder, part = _encoder(definition.value), TaskContext.get().partitionId()
         end = np.array([END_ID], "<u4").tobytes()
         ids: list[bytes] = []
         names: list[int | None] = []
