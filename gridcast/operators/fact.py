@@ -64,12 +64,12 @@ def build_fact(staged: DataFrame, registry: DataFrame, weather: DataFrame, lags:
 
     With ``lags=False`` the two lag columns are left NULL and the positional pass they need is
     skipped (model features do not use them)."""
-    joined = join_weather(staged.select("series_id", "ts", "load_mw"), registry, weather)
+    load = staged.select("series_id", "ts", "load_mw")
     if lags:
-        lagged = lag_rows(joined, ["series_id"], "load_mw", {"lag_24": 24, "lag_168": 168}).drop("_pos")
+        load = lag_rows(load, ["series_id"], "load_mw", {"lag_24": 24, "lag_168": 168}).drop("_pos")
     else:
-        lagged = joined.withColumns({"lag_24": F.lit(None).cast("double"), "lag_168": F.lit(None).cast("double")})
-    return fact_columns(lagged)
+        load = load.withColumns({"lag_24": F.lit(None).cast("double"), "lag_168": F.lit(None).cast("double")})
+    return fact_columns(join_weather(load, registry, weather))
 
 
 def upsert_fact(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from gridcast.functions.columns import HORIZONS
 from gridcast.functions.sequence import lag_rows, over_chunks, with_position
 from gridcast.operators.fact import build_fact, join_weather, time_lags
 from gridcast.operators.features import IMPUTED_COLUMNS, engineer, explode_horizons, horizon_columns, impute, with_rolling
-from gridcast.plans.staging import STAGED_LOAD_CTE, STAGED_WEATHER_CTE, staged_load, staged_weather
+from gridcast.plans.staging import STAGED_LOAD_CTE, STAGED_WEATHER_CTE, staged_load, staged_weather, stored_load
+from gridcast.session import stored_once
 from gridcast.sources.tables import read_table
 
 STAGED_BOTH_CTE = STAGED_LOAD_CTE + ",\n" + STAGED_WEATHER_CTE
@@ -133,6 +134,17 @@ SELECT series_id, ts, load_mw, temp_c, 'historical' AS kind FROM (
   WHERE ts BETWEEN TIMESTAMP '2024-12-30 12:00:00' AND TIMESTAMP '2024-12-31 12:00:00') WHERE rn <= 100"""
 
 
+FACT_HOLIDAYS_SQL = f"""WITH {FACT_CTE}
+SELECT * REPLACE (CAST(ts AS DATE) IN (SELECT holiday_date FROM holidays) AS is_holiday) FROM fact"""
+
+UPSERT_FACT_TABLE_SQL = f"""WITH {FACT_CTE}
+SELECT f.* REPLACE (CASE WHEN s.ts IS NULL THEN f.is_holiday ELSE s.is_holiday END AS is_holiday,
+                    s.commercial_area_pct AS commercial_area_pct, s.industrial_area_pct AS industrial_area_pct)
+FROM fact f LEFT JOIN stored_facts s ON s.series_id = f.series_id AND s.ts = f.ts
+UNION ALL BY NAME
+SELECT * FROM stored_facts s WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.series_id = s.series_id AND f.ts = s.ts)"""
+
+
 def registry(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "load_series")
 
@@ -143,7 +155,8 @@ def load_with_weather(spark: SparkSession, root: str, floor_to_hour: bool = Fals
 
 def fact_table(spark: SparkSession, root: str, lags: bool = True) -> DataFrame:
     """The fact rows of every staged key (see ``gridcast.operators.fact.build_fact``)."""
-    return build_fact(staged_load(spark, root), registry(spark, root), staged_weather(spark, root), lags)
+    staged = stored_load(spark, root) if lags else staged_load(spark, root)
+    return build_fact(staged, registry(spark, root), staged_weather(spark, root), lags)
 
 
 def join_load_weather(spark: SparkSession, root: str, floor_to_hour: bool = False) -> DataFrame:
@@ -155,7 +168,7 @@ def join_load_weather(spark: SparkSession, root: str, floor_to_hour: bool = Fals
 
 def load_lags(spark: SparkSession, root: str, modes: tuple[str, ...] = ("rows", "time")) -> DataFrame:
     """Load 24 and 168 steps earlier per series: counted in rows, in hours, or both (``mode``)."""
-    staged = staged_load(spark, root).select("series_id", "ts", "load_mw")
+    staged = stored_load(spark, root).select("series_id", "ts", "load_mw")
     parts = []
     if "rows" in modes:
         rows = lag_rows(staged, ["series_id"], "load_mw", {"lag_24": 24, "lag_168": 168})
@@ -174,6 +187,14 @@ def build_fact_table(spark: SparkSession, root: str) -> DataFrame:
     return fact_table(spark, root)
 
 
+def fact_holidays(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table with ``is_holiday`` true on every date of the holidays table."""
+    facts = fact_table(spark, root)
+    dates = read_table(spark, root, "holidays").select(F.col("holiday_date").alias("_date"), F.lit(True).alias("_listed")).distinct()
+    joined = facts.join(F.broadcast(dates), F.to_date("ts") == F.col("_date"), "left")
+    return joined.withColumn("is_holiday", F.coalesce("_listed", F.lit(False))).select(*facts.columns)
+
+
 def imputed_fact(spark: SparkSession, root: str, lags: bool = True) -> DataFrame:
     return impute(fact_table(spark, root, lags))
 
@@ -185,14 +206,15 @@ def impute_defaults(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_weather(spark: SparkSession, root: str) -> DataFrame:
     """Trailing 24-row means of imputed temperature and wind per series."""
-    return with_rolling(imputed_fact(spark, root, lags=False).select("series_id", "ts", "temp_c", "windspeed_kmh")).select(
+    imputed = imputed_fact(spark, root, lags=False).select("series_id", "ts", "temp_c", "windspeed_kmh")
+    return with_rolling(stored_once(imputed, "imputed-weather")).select(
         "series_id", "ts", "temp_rolling_24", "wind_rolling_24"
     )
 
 
 def targets(spark: SparkSession, root: str, horizons: dict[str, int] = HORIZONS) -> DataFrame:
     """Horizon target rows with the row's position in its series (``_pos``)."""
-    staged = staged_load(spark, root).select("series_id", "ts", "load_mw")
+    staged = stored_load(spark, root).select("series_id", "ts", "load_mw")
     pos = with_position(staged, ["series_id"], ("ts",))
     hmax = max(horizons.values())
     wide = over_chunks(pos, ["series_id"], "_pos", lambda w: horizon_columns(w, horizons), before=hmax, after=hmax)
@@ -206,7 +228,7 @@ def horizon_targets(spark: SparkSession, root: str) -> DataFrame:
 
 def features(spark: SparkSession, root: str, use_weather: bool = True, use_rolling: bool = True) -> DataFrame:
     """Feature rows with ``target_load``, ``target_ts``, ``load_mw`` and position ``_pos``."""
-    return engineer(imputed_fact(spark, root, lags=False), use_weather, use_rolling)
+    return engineer(stored_once(imputed_fact(spark, root, lags=False), "imputed-facts"), use_weather, use_rolling)
 
 
 def engineer_features(spark: SparkSession, root: str, use_weather: bool = True, use_rolling: bool = True) -> DataFrame:

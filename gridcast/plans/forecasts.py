@@ -136,6 +136,18 @@ def latest_run(spark: SparkSession, root: str, scope: str = "series") -> DataFra
     )
 
 
+LATEST_RUN_BY_HORIZON_SQL = """SELECT prediction_id, series_id, ts, target_ts, forecast_horizon, predicted_load_mw, model_run_at, model_algorithm
+FROM forecasts f WHERE model_run_at = (SELECT max(model_run_at) FROM forecasts g WHERE g.forecast_horizon = f.forecast_horizon)"""
+
+
+def latest_run_by_horizon(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each horizon's newest run, one run time for all series: a series that the run left
+    out has none."""
+    return latest_run_rows(forecasts_table(spark, root), ("forecast_horizon",)).select(
+        "prediction_id", "series_id", "ts", "target_ts", "forecast_horizon", "predicted_load_mw", "model_run_at", "model_algorithm"
+    )
+
+
 def normalise_horizon(h: str | None) -> str | None:
     """Trim and upper-case a horizon name; anything but H1, H2, H3 is rejected."""
     if h is None:

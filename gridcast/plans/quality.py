@@ -13,7 +13,7 @@ from gridcast.operators.clean import WEATHER_MEASURES
 from gridcast.operators.clean import clean_load as clean_load_rows
 from gridcast.operators.staging import LOAD_SOURCE_PRIORITY, load_preference
 from gridcast.plans.sqlfrag import round2_sql
-from gridcast.plans.staging import STAGED_LOAD_CTE, STAGED_WEATHER_CTE, load_readings, staged_load, staged_weather, weather_readings
+from gridcast.plans.staging import STAGED_LOAD_CTE, STAGED_WEATHER_CTE, load_readings, staged_load, stored_load, staged_weather, weather_readings
 from gridcast.sources.tables import read_table
 
 SPINE_START = "2023-01-01 00:00:00"
@@ -158,7 +158,7 @@ def missing_hours(spark: SparkSession, root: str, start: str = SPINE_START, end:
     Derived from the holes between consecutive whole-hour readings of each series (plus the
     stretches before the first and after the last), so the work follows the data and the
     answer, not series x spine length. Readings with minutes or seconds fill no hour."""
-    staged = staged_load(spark, root)
+    staged = stored_load(spark, root)
     series = staged.select("series_id").distinct()
     s, e = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
     first_hour = hour_floor(s + F.expr("INTERVAL 1 HOUR") - F.expr("INTERVAL 1 MICROSECOND"))
@@ -186,18 +186,18 @@ def gaps(staged: DataFrame, min_hours: float = 2.0) -> DataFrame:
 
 def gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Every gap of more than two hours between consecutive staged readings of each series."""
-    return gaps(staged_load(spark, root))
+    return gaps(stored_load(spark, root))
 
 
 def coverage_report(spark: SparkSession, root: str, start: str = SPINE_START, end: str = COVERAGE_END) -> DataFrame:
     """Share of expected hours with staged data per series, plus the number of gaps."""
-    staged = staged_load(spark, root)
+    staged = stored_load(spark, root)
     s, e = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
     inb = staged.filter((F.col("ts") >= s) & (F.col("ts") <= e))
     from datetime import datetime
 
     expected = int((datetime.fromisoformat(end) - datetime.fromisoformat(start)).total_seconds() // 3600)
-    spine_start = start
+    spine_start = datetime.fromisoformat(start).replace(minute=0, second=0, microsecond=0).isoformat(sep=" ")
     spine_end = datetime.fromisoformat(end).replace(minute=0, second=0, microsecond=0).isoformat(sep=" ")
     n_spine = spine_hours(spine_start, spine_end)
     in_spine = is_whole_hour("ts") & (F.col("ts") <= F.lit(spine_end).cast("timestamp_ntz"))

@@ -12,6 +12,7 @@ from gridcast.operators.clean import clean_load as clean_load_rows
 from gridcast.operators.clean import clean_weather as clean_weather_rows
 from gridcast.operators.staging import LOAD_SOURCE_PRIORITY, stage_load
 from gridcast.operators.staging import stage_weather as stage_weather_rows
+from gridcast.session import stored_once
 from gridcast.sources.tables import read_table
 
 # Reference SQL (DuckDB dialect) for the clean and staged tables, reused by later queries.
@@ -101,6 +102,11 @@ def staged_load(spark: SparkSession, root: str, extra: Sequence[str] = ()) -> Da
     return stage_load(clean_load_rows(load_readings(spark, root)), extra=extra)
 
 
+def stored_load(spark: SparkSession, root: str) -> DataFrame:
+    """Staged load, written once: for jobs that look at it from several sides."""
+    return stored_once(staged_load(spark, root), "staged-load")
+
+
 def staged_weather(spark: SparkSession, root: str) -> DataFrame:
     """Staged weather: one observation per (station_id, ts)."""
     return stage_weather_rows(clean_weather_rows(weather_readings(spark, root)))

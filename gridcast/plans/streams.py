@@ -40,6 +40,10 @@ SELECT series_id, ts, load_mw, 'live_actual' AS kind FROM x
 WHERE ts > greatest(TIMESTAMP '2024-12-01 00:00:00', coalesce(mb, TIMESTAMP '2024-12-01 00:00:00'))"""
 
 
+#: Files that one micro-batch takes at most.
+FILES_PER_BATCH = 32
+
+
 def _stream_path(spark: SparkSession, path: str) -> str:
     """A file stream reads folders or globs; a single-file table is named by a glob matching only it."""
     jvm = spark._jvm
@@ -51,16 +55,14 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def reading_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def reading_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A table's Parquet files read as an append-only stream (files are taken in arrival order)."""
     schema = spark.read.parquet(path).schema
     r = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(_stream_path(spark, path))
+    return r.option("maxFilesPerTrigger", max_files_per_trigger).parquet(_stream_path(spark, path))
 
 
-def run_load_stream(spark: SparkSession, source_path: str, out: str, max_files_per_trigger: int | None = None) -> str:
+def run_load_stream(spark: SparkSession, source_path: str, out: str, max_files_per_trigger: int = FILES_PER_BATCH) -> str:
     """Stream a load reading table into ``out/stg_load`` to completion; returns the staging folder."""
     q = stream_load_to_staging(reading_stream(spark, source_path, max_files_per_trigger), f"{out}/stg_load", f"{out}/_ckpt_load", counts=f"{out}/batch_counts")
     q.awaitTermination()

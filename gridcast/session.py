@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "gridcast", driver_memory: str | None = None) -> SparkSession:
@@ -32,8 +33,12 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, staged tables and lineage cuts live here so that a lost
-    executor or a restarted job finds them again. The setting must be present."""
+    executor or a restarted job finds them again. Only a local session without the setting gets
+    a temporary folder of its own."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="gridcast-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     if root.startswith("file:"):
@@ -44,3 +49,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/gridcast/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh run folder and read back, for plans that use it more than once:
+    Spark would otherwise compute it again for each use that needs other columns."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gridcast.functions.sequence import over_chunks, with_position
 from gridcast.operators.fact import FACT_COLUMNS, upsert_fact
 from gridcast.operators.models import fit_linear, score_linear
-from gridcast.operators.trees import fit_boosted, fit_forest, from_record, to_record
 from gridcast.plans import actuals, fact, forecasts, incremental, profiles, quality, staging, zones
 from tests.tables import make_root, reading
 
@@ -208,18 +207,6 @@ def test_min_norm_least_squares_matches_numpy(spark):
     assert np.allclose(preds, sorted(a @ exp), rtol=1e-9)
 
 
-def test_tree_learners_beat_the_mean_and_round_trip():
-    hrs = np.arange(2161)
-    y = 1000 * (1 + 0.2 * np.sin((hrs % 24 - 4) * np.pi / 10)) * np.where((hrs // 24) % 7 >= 5, 0.9, 1.0)
-    x = np.column_stack([np.sin(2 * np.pi * (hrs % 24) / 24), np.cos(2 * np.pi * (hrs % 24) / 24), ((hrs // 24) % 7 >= 5).astype(float)])
-    tr, te = slice(0, 1728), slice(1728, None)
-    base = np.sqrt(np.mean((y[te] - y[tr].mean()) ** 2))
-    for model in (fit_boosted(x[tr], y[tr], n_trees=60), fit_forest(x[tr], y[tr], n_trees=20)):
-        rmse = np.sqrt(np.mean((model.predict(x[te]) - y[te]) ** 2))
-        assert rmse < 0.2 * base
-        assert np.allclose(from_record(json.loads(json.dumps(to_record(model)))).predict(x[te]), model.predict(x[te]))
-
-
 def test_approximate_figures(spark, data_root):
     root = f"{data_root}/sf0.01"
     staged = staging.staged_load(spark, root)

@@ -7,6 +7,8 @@ import datetime as dt
 import duckdb
 import pytest
 
+from pyspark.sql import functions as F
+
 from gridcast.plans import ingest_files
 from tests import plain_parsers as ref
 
@@ -135,3 +137,11 @@ def test_ingest_file_counts_add_up(spark, root):
     for src, r in counts.items():
         assert r.parsed == r.dirty + r.skipped + r.inserted and min(r.dirty, r.skipped, r.inserted) >= 0
         assert r.inserted == staged.get(src, 0)
+
+
+def test_empty_first_cell_keeps_the_others(spark):
+    from gridcast.sources.landed import csv_cell_count, csv_cells
+
+    lines = spark.createDataFrame([(",5,6",), ("",), ('"a,b",,"c""d"',), (",",)], "line string")
+    found = [(r.cells, r.n) for r in lines.select(csv_cells(F.col("line")).alias("cells"), csv_cell_count(F.col("line")).alias("n")).collect()]
+    assert found == [(["", "5", "6"], 3), ([""], 1), (["a,b", "", 'c"d'], 3), (["", ""], 2)]
