@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = (
     "load_readings", "weather_readings", "landed_files", "forecasts",
-    "load_series", "zones", "holidays", "feed_watermarks",
+    "load_series", "zones", "holidays", "feed_watermarks", "stored_facts",
 )
 
 
