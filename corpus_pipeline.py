@@ -21,23 +21,23 @@ from gridcast.llm.token_file import token_index
 def label_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, for want of text or letters, and label the
     others with the language found."""
-    found = docs.withColumn("lang_found", language_of(spark, fit_languages(docs)))
-    return found.where(F.col("lang_found.lang_pred") != UNDETERMINED).withColumn("lang", F.col("lang_found.lang_pred")).select(*docs.columns)
+    found = docs.withColumn("_language", language_of(spark, fit_languages(docs)))
+    return found.where(F.col("_language.lang_pred") != UNDETERMINED).withColumn("lang", F.col("_language.lang_pred")).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id. A document
     without an id goes by a negative number made from its text."""
-    named = docs.withColumn("name", F.coalesce(F.col("doc_id"), -F.shiftrightunsigned(F.xxhash64("text"), 1) - 1))
-    groups = near_copies(named.select(F.col("name").alias("doc_id"), "text"))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("name")).distinct()
-    return named.join(first, "name", "left_semi").dropDuplicates(["name"]).select(*docs.columns)
+    named = docs.withColumn("_name", F.coalesce(F.col("doc_id"), -F.shiftrightunsigned(F.xxhash64("text"), 1) - 1))
+    groups = near_copies(named.select(F.col("_name").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_name")).distinct()
+    return named.join(first, "_name", "left_semi").dropDuplicates(["_name"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = find_benchmark_passages(docs, table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("found.spans") == 0).select(*docs.columns)
+    found = find_benchmark_passages(docs, table(spark, sf_dir, "benchmark"), column="_leaks")
+    return found.where(F.size("_leaks.spans") == 0).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

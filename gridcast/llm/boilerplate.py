@@ -22,7 +22,8 @@ def page_lines(html: Column) -> Column:
     text = F.regexp_replace(F.regexp_replace(F.regexp_replace(html, _HIDDEN, " "), _BREAKS, "\n"), "<[^>]*>", "")
     for name, character in _NAMED.items():
         text = F.replace(text, F.lit(name), F.lit(character))
-    return F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(F.regexp_replace(x, r"\s+", " "))), lambda x: x != "")
+    text = F.regexp_replace(text, r"[\t\x0B\f\r ]{2,}|[\t\x0B\f\r]", " ")
+    return F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(x)), lambda x: x != "")
 
 
 def host_of(url: Column) -> Column:
@@ -35,7 +36,7 @@ def drop_site_lines(pages: DataFrame, most_share: float = MOST_SHARE, least_page
 
     A line counts once for each page that has it. Pages without a host form one group. Null lines
     count as none, and ``kept`` is then empty. Repeated rows are pages of their own, and other
-    columns stay. Lines are told apart by a 64-bit hash.
+    columns stay (``_host`` and ``_lines`` are reserved). Lines are told apart by a 64-bit hash.
 
     One host may own most pages: counts are summed before they are shuffled, and what a page is
     compared with is small, since a host can't have more boilerplate lines than its pages have
@@ -45,10 +46,10 @@ def drop_site_lines(pages: DataFrame, most_share: float = MOST_SHARE, least_page
     marked = pages.select(host.alias("host"), hashes.alias("hashes"))
     repeated = marked.select("host", F.explode("hashes").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
     totals = marked.groupBy("host").agg(F.count("*").alias("pages"))
-    boilerplate = repeated.join(totals, "host").where(F.col("n") > most_share * F.col("pages")).groupBy("host").agg(F.collect_set("line").alias("boilerplate"))
+    boilerplate = repeated.join(totals, "host").where(F.col("n") > most_share * F.col("pages")).groupBy("host").agg(F.collect_set("line").alias("_lines"))
     joined = pages.withColumn("_host", host).join(boilerplate.withColumnRenamed("host", "_host"), "_host", "left")
-    kept = F.filter(F.coalesce("lines", F.array().cast("array<string>")), lambda x: ~F.coalesce(F.array_contains("boilerplate", F.xxhash64(x)), F.lit(False)))
-    return joined.withColumn("kept", kept).drop("_host", "boilerplate")
+    kept = F.filter(F.coalesce("lines", F.array().cast("array<string>")), lambda x: ~F.coalesce(F.array_contains("_lines", F.xxhash64(x)), F.lit(False)))
+    return joined.withColumn("kept", kept).drop("_host", "_lines")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

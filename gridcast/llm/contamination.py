@@ -94,32 +94,32 @@ class WindowIndex:
         return {"n_words": len(words), "spans": merged, "items": sorted(items)}
 
 
-def _search(spark: SparkSession, index: WindowIndex) -> Column:
+def _search(spark: SparkSession, index: WindowIndex, column: str) -> Column:
     shared = spark.sparkContext.broadcast(index)
 
     def search(texts: pa.Array, before: pa.Array) -> pa.Array:
         return pa.array([shared.value.search(t.as_py(), b.as_py()) for t, b in zip(texts, before, strict=True)], _FOUND_TYPE)
 
-    return F.arrow_udf(search, FOUND).asNondeterministic()(F.col("text").cast("binary"), F.col("found"))
+    return F.arrow_udf(search, FOUND).asNondeterministic()(F.col("text").cast("binary"), F.col(column))
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, in_memory: int = WINDOWS_IN_MEMORY) -> DataFrame:
-    """``docs`` with a struct column ``found``: ``n_words``; ``spans``, the places of all words
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, in_memory: int = WINDOWS_IN_MEMORY, column: str = "found") -> DataFrame:
+    """``docs`` with a struct column, ``found`` unless named otherwise: ``n_words``; ``spans``, the places of all words
     inside an occurrence of a benchmark window, as start, end, start, end and so on; and
     ``items``, the ids of the items that these windows come from.
 
     Words are runs of letters and digits, A-Z in lower case. Null and empty texts have no words.
     Items without an id mark words but are not listed. Every other column stays as it is; a
-    column named ``found`` is replaced."""
+    column of the new one's name is replaced."""
     spark = docs.sparkSession
     windows = stored(benchmark_windows(benchmark, size), "benchmark-windows")
     passes = max(1, -(-windows.count() // in_memory))
-    docs = docs.withColumn("found", F.lit(None).cast(FOUND))
+    docs = docs.withColumn(column, F.lit(None).cast(FOUND))
     for part in range(passes):
         own = windows.where(F.pmod(F.xxhash64("window"), F.lit(passes)) == part).collect()
         held = {bytes(window): items for window, items in own}
         counts = word_counts(docs, {word for window in held for word in window.split()})
-        docs = docs.withColumn("found", _search(spark, WindowIndex(held, counts)))
+        docs = docs.withColumn(column, _search(spark, WindowIndex(held, counts), column))
         if part + 1 < passes:
             docs = stored(docs, "searched")
     return docs

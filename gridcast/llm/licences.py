@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.storage import stored
+from gridcast.llm.storage import set_aside, stored
 
 #: Notices by which licences are usually declared, by SPDX identifier.
 NOTICES = {
@@ -105,8 +105,9 @@ def file_licences(files: DataFrame) -> DataFrame:
 
     Directories end at "/". Of several licence files in a directory the most similar notice counts,
     then the first path. A null text has no notice, and a file with a null path inherits nothing.
-    Repeated rows and other columns stay. The directories of one path are few, and each directory
+    Repeated rows and other columns stay, but for ones named like a new column. The directories of one path are few, and each directory
     is resolved once, however many files it holds."""
+    files, others = set_aside(files.drop("licence", "similarity", "stated_in"), ["path", "text"])
     scanned = stored(files.withColumn("notice", licence_notice(F.col("text"))).drop("text"), "notices")
     directory = F.regexp_replace("path", "[^/]*$", "")
     stated = scanned.where(F.col("notice").isNotNull() & F.col("path").rlike(LICENCE_FILE))
@@ -120,7 +121,8 @@ def file_licences(files: DataFrame) -> DataFrame:
     joined = scanned.withColumn("directory", directory).join(nearest, "directory", "left")
     own = F.col("notice").isNotNull()
     return joined.select(
-        *[c for c in scanned.columns if c != "notice"],
+        "path",
+        *others,
         F.coalesce("notice.licence", "inherited.notice.licence").alias("licence"),
         F.coalesce("notice.similarity", "inherited.notice.similarity").alias("similarity"),
         F.when(own, F.col("path")).otherwise(F.col("inherited.stated_in")).alias("stated_in"),

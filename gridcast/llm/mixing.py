@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.storage import stored, table
+from gridcast.llm.storage import set_aside, stored, table
 
 SHARE = 1.5
 WEIGHTS = (5, 2, 1)
@@ -94,7 +94,10 @@ def mix_sources(docs: DataFrame, share: float = SHARE, weights: tuple = WEIGHTS,
 
     A source's draws add up to its target, rounded to whole words, so at most one document in each
     pass over a source is cut short. Documents of size zero and documents not drawn have no draws.
-    A null source is a source of its own. The same rows give the same mix. Other columns stay."""
+    A null source is a source of its own. The same rows give the same mix. Other columns stay,
+    but for ones named like a new column."""
+    own, new = ["doc_id", "source", "size"], ["source_size", "target", "draws"]
+    docs, others = set_aside(docs.drop(*new), own)
     placed = docs.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS)))
     blocks = placed.groupBy("source", "block").agg(F.sum("size").alias("words"))
     sources = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), share, weights, most_repeats)
@@ -124,7 +127,7 @@ def mix_sources(docs: DataFrame, share: float = SHARE, weights: tuple = WEIGHTS,
             F.greatest(F.lit(0).cast("long"), F.least(F.col("size"), p["open"] - F.col("start"))).alias("words"),
         ),
     )
-    return joined.withColumn("draws", F.filter(draws, lambda d: d["words"] > 0)).drop("block", "passes", "start")
+    return joined.withColumn("draws", F.filter(draws, lambda d: d["words"] > 0)).select(*own, *others, *new)
 
 
 def with_sizes(docs: DataFrame) -> DataFrame:
@@ -137,12 +140,13 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     the columns of ``docs``, which include ``doc_id``, ``source`` and ``text``. Rows that give
     no words are left out."""
     columns = docs.columns
+    docs, others = set_aside(docs, ["doc_id", "source", "text"])
     mix = mix_sources(with_sizes(docs), **options).select("*", F.explode("draws").alias("draw"))
     pieces = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")  # words with the white space after them
     leading = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
     cut = F.array_join(F.slice(pieces, F.lit(1), F.col("draw.words").cast("int") + leading), "")
     text = F.when(F.col("draw.words") < F.col("size"), cut).otherwise(F.col("text"))
-    return mix.withColumn("text", text).select(*columns)
+    return mix.withColumn("text", text).select("doc_id", "source", "text", *others).select(*columns)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,3 +33,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The stored table ``name`` of a data folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def set_aside(df: DataFrame, used: list[str]) -> tuple[DataFrame, list[Column]]:
+    """``df`` with all columns but the ``used`` ones renamed to ``_0``, ``_1`` and so on, so that
+    they can't clash with columns that a job adds, and the columns that give them back."""
+    others = {c: f"_{i}" for i, c in enumerate(c for c in df.columns if c not in used)}
+    return df.select(*used, *[F.col(f"`{c}`").alias(new) for c, new in others.items()]), [F.col(new).alias(c) for c, new in others.items()]

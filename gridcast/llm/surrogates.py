@@ -123,7 +123,8 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
 
     Found are email addresses, access keys and long hexadecimal secrets, IPv4 addresses, phone
     numbers with a country code, payment card numbers with a right check digit, and names after a
-    title. A null text stays null, with no entities. Rows and other columns stay."""
+    title. A null text stays null, with no entities. Rows and other columns
+    stay (``_found`` is reserved)."""
     secret = F.lit(key)
     found = docs.withColumn("_found", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
     number = F.coalesce(F.size(F.filter("_found", lambda e: ~_is("card", e) | valid_card(e))), F.lit(0))
