@@ -11,7 +11,8 @@ from gridcast.llm.storage import stored, table
 MOST_SHARE = 0.05
 LEAST_PAGES = 3
 
-_HIDDEN = r"(?is)<!--.*?-->|<(script|style|template)\b.*?</\1\s*>"
+#: As in a browser, a comment or script that never ends hides the rest of the page.
+_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|template)\b.*?(?:</\1\s*>|\z)"
 _BREAKS = r"(?i)</?(?:address|article|aside|blockquote|br|div|dd|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"
 #: Named characters of HTML that often stand in text.
 _NAMED = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&copy;": "©", "&middot;": "·", "&amp;": "&"}

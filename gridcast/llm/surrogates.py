@@ -33,8 +33,9 @@ GIVEN_NAMES = (
 ROUNDS = 6
 
 _WORDS = r"(?<![\p{L}\p{N}._%+-])"
+#: A domain name has at most 127 labels; without the bound, a long run of dots exhausts the stack.
 PATTERNS = {
-    "email": _WORDS + r"[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)+\p{L}{2,}",
+    "email": _WORDS + r"[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,126}\p{L}{2,}",
     "secret": r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|(?=[a-f]*[0-9])[0-9a-f]{32,})(?![A-Za-z0-9])",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "phone": r"(?<![\p{L}\p{N}+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",

@@ -223,6 +223,16 @@ def test_surrogates_keep_form_and_identity(spark):
     assert sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(card))) % 10 == 0
 
 
+def test_endless_constructs_in_long_texts(spark):
+    """Long runs of labels, and elements that never end, are read in one go."""
+    texts = ["see x@" + "a." * 50_000 + "com", "x@" + "a." * 126 + "com", "a." * 50_000]
+    rows = surrogates.with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in rows] == [0, 1, 0] and [len(r.text) for r in rows] == [len(t) for t in texts]
+    pages = [("a<br>b<!--" + "<!--" * 20_000,), ("a<p>b" + "<script>" * 20_000,), ("a<script>x</script>\nb<!-- c -->",)]
+    lines = spark.createDataFrame(pages, "html string").select(boilerplate.page_lines(F.col("html")).alias("x")).collect()
+    assert [r.x for r in lines] == [["a", "b"]] * 3
+
+
 def test_licences_from_headers_and_directories(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."),
