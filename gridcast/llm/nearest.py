@@ -22,8 +22,9 @@ LINES = 40
 LEAST_MET = 28
 HALF_WINDOW = 1.5
 WIDENING = 1.5
-#: Vectors and queries that a task holds at a time.
-BLOCK, QUERY_BLOCK = 1024, 1024
+#: Vectors and queries that a task holds at a time. Each block of one side is sent to every block of
+#: the other, so larger blocks mean fewer copies.
+BLOCK, QUERY_BLOCK = 1 << 15, 1 << 15
 SEED = 5
 
 
@@ -77,15 +78,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS, b
     SQL condition ``is_query`` holds for: its ``k`` nearest other vectors by Euclidean distance.
 
     Blocks of queries meet blocks of vectors, each with an index of its own, and a query keeps the
-    nearest of what all blocks return. Rows without an id, and vectors that are null, empty, zero
+    nearest of what all blocks return. There are at least as many blocks as shuffle partitions. Rows without an id, and vectors that are null, empty, zero
     or hold a null, NaN or infinite component take no part. Only vectors of equal length are
     compared. Rows with the same id count once, with the greatest of their embeddings. Other
     columns are ignored."""
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    good = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(F.col("vec_id").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0))
+    good = vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0))
     rows = stored(good.groupBy("vec_id").agg(F.max("embedding").alias("embedding")).withColumn("size", F.size("embedding")), "vectors")
     queries = rows.where(is_query)
-    blocks, query_blocks = max(1, -(-rows.count() // block)), max(1, -(-queries.count() // query_block))
+    blocks = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // block))
+    query_blocks = max(1, -(-queries.count() // query_block))
 
     def dealt(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
         return side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks))).withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long"))))
