@@ -18,7 +18,8 @@ from gridcast.llm.storage import set_aside, stored, table
 SHARE = 1.5
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 2
-BLOCKS = 1024
+#: Blocks of a source: at least so many, and one for each so many documents of the corpus.
+BLOCKS, BLOCK_DOCUMENTS = 1024, 1 << 16
 #: The tree has this many levels, and the mix 2 ** LEVELS shards.
 LEVELS = 4
 SEED = 17
@@ -98,7 +99,8 @@ def mix_sources(docs: DataFrame, share: float = SHARE, weights: tuple = WEIGHTS,
     but for ones named like a new column."""
     own, new = ["doc_id", "source", "size"], ["source_size", "target", "draws"]
     docs, others = set_aside(docs.drop(*new), own)
-    placed = docs.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS)))
+    number_of_blocks = max(BLOCKS, -(-docs.count() // BLOCK_DOCUMENTS))
+    placed = docs.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(number_of_blocks)))
     blocks = placed.groupBy("source", "block").agg(F.sum("size").alias("words"))
     sources = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), share, weights, most_repeats)
     sources = stored(sources.withColumn("need", F.round("target").cast("long")), "sources")
