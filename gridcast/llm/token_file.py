@@ -31,12 +31,13 @@ from tokenizers import Tokenizer
 from gridcast.llm.storage import shared_folder, table
 
 END_ID = 1
-SHARD_TOKENS = 1 << 20
+SHARD_TOKENS = 1 << 19
 #: A pair is replaced where it occurs so often in a shard; new symbols of a round; rounds.
 LEAST_COUNT, ROUND_RULES, ROUNDS = 32, 4096, 3
 #: Pairs are counted in a table of 2 ** SLOT_BITS places.
 SLOT_BITS = 17
-CACHED_WORDS = 600_000
+#: Words are forgotten in two halves of this size. A Python worker needs some 100 MB for them.
+CACHED_WORDS = 300_000
 _PUNCTUATION = string.punctuation.encode()
 
 SCHEMA = "part int, shard int, first_token long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, alphabet int, rules binary, width int, symbols binary"
