@@ -36,8 +36,8 @@ SHARD_TOKENS = 1 << 19
 LEAST_COUNT, ROUND_RULES, ROUNDS = 32, 4096, 3
 #: Pairs are counted in a table of 2 ** SLOT_BITS places.
 SLOT_BITS = 17
-#: Words are forgotten in two halves of this size. A Python worker needs some 100 MB for them.
-CACHED_WORDS = 300_000
+#: Words are forgotten in two halves of this size. A Python worker needs some 160 MB for them.
+CACHED_WORDS = 450_000
 _PUNCTUATION = string.punctuation.encode()
 
 SCHEMA = "part int, shard int, first_token long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, alphabet int, rules binary, width int, symbols binary"
