@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gridcast.llm.storage import stored, table
 
 #: A line is boilerplate if more than this share of its host's pages, and at least so many pages, have it.
-MOST_SHARE = 0.05
+#: Sites rotate footers and advertisements, so one of many variants is on a small share of the pages.
+MOST_SHARE = 0.001
 LEAST_PAGES = 3
 
 #: As in a browser, a comment or script that never ends hides the rest of the page.
@@ -49,7 +50,10 @@ def drop_site_lines(pages: DataFrame, most_share: float = MOST_SHARE, least_page
     totals = marked.groupBy("host").agg(F.count("*").alias("pages"))
     boilerplate = repeated.join(totals, "host").where(F.col("n") > most_share * F.col("pages")).groupBy("host").agg(F.collect_set("line").alias("_lines"))
     joined = pages.withColumn("_host", host).join(boilerplate.withColumnRenamed("host", "_host"), "_host", "left")
-    kept = F.filter(F.coalesce("lines", F.array().cast("array<string>")), lambda x: ~F.coalesce(F.array_contains("_lines", F.xxhash64(x)), F.lit(False)))
+    lines = F.coalesce("lines", F.array().cast("array<string>"))
+    # The page's own boilerplate is looked up once, since a host may have thousands of such lines.
+    own = F.array_intersect(F.transform(lines, lambda x: F.xxhash64(x)), F.coalesce("_lines", F.array().cast("array<long>")))
+    kept = F.flatten(F.transform(F.array(own), lambda site: F.filter(lines, lambda x: ~F.array_contains(site, F.xxhash64(x)))))
     return joined.withColumn("kept", kept).drop("_host", "_lines")
 
 

@@ -207,6 +207,12 @@ def test_site_lines_go_and_others_stay(spark):
     assert kept[4] == ["T4", "own line 4!"] and kept[90] == ["T0", "Cookie notice", "own line 0!"] and kept[91] == kept[92] == []
 
 
+def test_rotated_footers_of_a_large_site_go(spark):
+    rows = [("a.example", [f"own {i}", f"footer {i % 60}"]) for i in range(3000)] + [("b.example", ["footer 1", "own"])]
+    kept = boilerplate.drop_site_lines(spark.createDataFrame(rows, "host string, lines array<string>")).select("lines", "kept").collect()
+    assert len(kept) == 3001 and all(r.kept == (r.lines[:1] if r.lines[1] != "own" else r.lines) for r in kept)
+
+
 def test_surrogates_keep_form_and_identity(spark):
     """The personal data below are made up."""
     found = ["ann.lee7@mail.example.com", "+1 (988) 555-2485", "4041894974608795", "42.144.35.254", "1eb9c654e721b4f812088970e66a6345cee33dd6", "Frau Maria Öz"]
