@@ -24,7 +24,7 @@ ALPHABETS = (
     "абвгдежзийклмнопрстуфхцчшщъыьэюя",
     "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
 )
-HEXADECIMAL = ("0123456789", "abcdef")
+HEXADECIMAL = ("0123456789", "abcdef", "ABCDEF")
 #: Given names are replaced by others of the same gender.
 GIVEN_NAMES = (
     ["Ahmed", "Carlos", "Daniel", "David", "Hans", "Ivan", "Jean", "John", "José", "Juan", "Luis", "Michael", "Paul", "Peter", "Pierre", "Thomas"],
@@ -36,7 +36,7 @@ _WORDS = r"(?<![\p{L}\p{N}._%+-])"
 #: A domain name has at most 127 labels; without the bound, a long run of dots exhausts the stack.
 PATTERNS = {
     "email": _WORDS + r"[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,126}\p{L}{2,}",
-    "secret": r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|(?=[a-f]*[0-9])[0-9a-f]{32,})(?![A-Za-z0-9])",
+    "secret": r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,})(?![A-Za-z0-9])",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "phone": r"(?<![\p{L}\p{N}+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "card": r"(?<![\p{L}\p{N}.+-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?![\p{L}\p{N}])",
@@ -108,7 +108,7 @@ def surrogate(entity: Column, key: Column) -> Column:
     email = F.concat(permuted(F.substring(entity, F.lit(1), F.length(entity) - F.length(top)), key), top)
     code = F.regexp_extract(entity, r"^(?:AKIA|\+\d{1,3})", 0)  # what tells the kind or the country
     coded = F.concat(code, permuted(F.substring(entity, F.length(code) + 1, F.length(entity)), key))
-    plain = F.when(entity.rlike("^[0-9a-f]+$"), permuted(entity, key, HEXADECIMAL)).otherwise(coded)
+    plain = F.when(entity.rlike("^[0-9A-Fa-f]{32,}$"), permuted(entity, key, HEXADECIMAL)).otherwise(coded)
     return F.when(_is("email", entity), email).when(_is("address", entity), _internet_address(entity, key)).when(_is("card", entity), _card(entity, key)).when(_is("person", entity), _person(entity, key)).otherwise(plain)
 
 

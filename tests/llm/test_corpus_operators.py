@@ -229,6 +229,14 @@ def test_surrogates_keep_form_and_identity(spark):
     assert sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(card))) % 10 == 0
 
 
+def test_secrets_in_either_case(spark):
+    """The tokens below are made up."""
+    tokens = ["9233A8ECF7C5B09FE5949719B6B82BC439E9329B", "9233a8ecf7c5b09fe5949719b6b82bc439e9329b"]
+    rows = surrogates.with_surrogates(spark.createDataFrame([(f'TOKEN = "{t}"',) for t in tokens], "text string"), "key").collect()
+    for token, digits, row in zip(tokens, ("0-9A-F", "0-9a-f"), rows, strict=True):
+        assert row.n_replaced == 1 and token not in row.text and re.fullmatch(f'TOKEN = "[{digits}]{{40}}"', row.text)
+
+
 def test_endless_constructs_in_long_texts(spark):
     """Long runs of labels, and elements that never end, are read in one go."""
     texts = ["see x@" + "a." * 50_000 + "com", "x@" + "a." * 126 + "com", "a." * 50_000]
