@@ -32,6 +32,14 @@ GIVEN_NAMES = (
 )
 ROUNDS = 6
 
+_TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sr|Sra)\.?"
+_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+){0,4}+"
+_GIVEN = f"(?:{'|'.join(name for names in GIVEN_NAMES for name in names)})"
+#: A listed given name needs a surname, any other name a title. All repeats have bounds, as below.
+PERSON = rf"(?<!\p{{L}})(?:(?:{_TITLE} ){{0,3}}{_GIVEN}(?:[ -]{_GIVEN}){{0,3}}(?: \p{{Lu}}\.){{0,3}} {_NAME}|(?:{_TITLE} ){{1,3}}(?:\p{{Lu}}\. ){{0,3}}{_NAME}(?:(?: \p{{Lu}}\.){{0,3}} {_NAME})?)"
+#: With an area code in brackets, in groups of three and four digits, or after a leading zero.
+_NATIONAL = r"(?:\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|(?:1[ .-])?\d{3}(?<mark>[ .-])\d{3}\k<mark>\d{4}|0\d(?:[ .-]\d{2}){4}|0\d{2,4}[ /-]\d{3,4}[ -]\d{3,5}|0\d{2,4}[ /-]\d{6,8})"
+
 _WORDS = r"(?<![\p{L}\p{N}._%+-])"
 #: A domain name has at most 127 labels; without the bound, a long run of dots exhausts the stack.
 PATTERNS = {
@@ -39,10 +47,19 @@ PATTERNS = {
     "secret": r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,})(?![A-Za-z0-9])",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "phone": r"(?<![\p{L}\p{N}+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    "national phone": r"(?<![\p{L}\p{N}.+/-])" + _NATIONAL + r"(?![\p{L}\p{N}]|[.-]\d)",
     "card": r"(?<![\p{L}\p{N}.+-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?![\p{L}\p{N}])",
-    "person": r"(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Herr|Frau|Mme|Mlle|Sr|Sra)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "person": PERSON,
 }
 ENTITY = "|".join(p.replace(r"\1", r"\k<gap>").replace("([ -]?)", "(?<gap>[ -]?)") for p in PATTERNS.values())
+#: What tells names from the other entities: a capital first, small letters, and no digit or "@".
+_PERSONAL = r"^(?=.*\p{Ll})\p{Lu}[^\d@]*$"
+
+
+def names_in(text: Column) -> Column:
+    """The words of all names of persons found in a text, without titles and initials."""
+    words = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), lambda e: F.split(e, " ")))
+    return F.array_distinct(F.filter(words, lambda w: ~w.rlike(rf"^(?:{_TITLE}|\p{{Lu}}\.)$")))
 
 
 def _is(kind: str, entity: Column) -> Column:
@@ -89,7 +106,8 @@ def _card(entity: Column, key: Column) -> Column:
 
 
 def _person(entity: Column, key: Column) -> Column:
-    """The title stays. A known given name becomes another of its gender; other names are permuted."""
+    """Titles stay. A known given name becomes another of its gender; other names are permuted. Each
+    word has its own surrogate, so a part of a name matches the whole."""
 
     def name(word: Column) -> Column:
         found = permuted(word, key)
@@ -99,7 +117,7 @@ def _person(entity: Column, key: Column) -> Column:
             found = F.when(place > 0, F.get(F.array(*[F.lit(n) for n in names]), F.pmod(place - 1 + step, F.lit(len(names))).cast("int"))).otherwise(found)
         return found
 
-    return F.array_join(F.transform(F.split(entity, " "), lambda w, at: F.when(at == 0, w).otherwise(name(w))), " ")
+    return F.array_join(F.transform(F.split(entity, " "), lambda w: F.when(w.rlike(f"^{_TITLE}$"), w).otherwise(name(w))), " ")
 
 
 def surrogate(entity: Column, key: Column) -> Column:
@@ -109,7 +127,7 @@ def surrogate(entity: Column, key: Column) -> Column:
     code = F.regexp_extract(entity, r"^(?:AKIA|\+\d{1,3})", 0)  # what tells the kind or the country
     coded = F.concat(code, permuted(F.substring(entity, F.length(code) + 1, F.length(entity)), key))
     plain = F.when(entity.rlike("^[0-9A-Fa-f]{32,}$"), permuted(entity, key, HEXADECIMAL)).otherwise(coded)
-    return F.when(_is("email", entity), email).when(_is("address", entity), _internet_address(entity, key)).when(_is("card", entity), _card(entity, key)).when(_is("person", entity), _person(entity, key)).otherwise(plain)
+    return F.when(_is("email", entity), email).when(_is("address", entity), _internet_address(entity, key)).when(_is("card", entity), _card(entity, key)).when(entity.rlike(_PERSONAL), _person(entity, key)).otherwise(plain)
 
 
 def valid_card(entity: Column) -> Column:
@@ -123,16 +141,19 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs(text)`` with ``text`` rewritten and ``n_replaced``, the number of entities replaced.
 
     Found are email addresses, access keys and long hexadecimal secrets, IPv4 addresses, phone
-    numbers with a country code, payment card numbers with a right check digit, and names after a
-    title. A null text stays null, with no entities. Rows and other columns
-    stay (``_found`` is reserved)."""
+    numbers, payment card numbers with a right check digit, and names after a title or with a listed
+    given name. Wherever a word of such a name stands alone in the same text, it is replaced as in
+    the name. A null text stays null, with no entities. Rows and other columns stay (``_names``,
+    ``_entity`` and ``_found`` are reserved)."""
     secret = F.lit(key)
-    found = docs.withColumn("_found", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
+    mentions = F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?:"), F.array_join("_names", "|"), F.lit(r")(?!\p{L})"))
+    named = docs.withColumn("_names", names_in(F.col("text"))).withColumn("_entity", F.when(F.size("_names") > 0, mentions).otherwise(ENTITY))
+    found = named.withColumn("_found", F.regexp_extract_all("text", "_entity", F.lit(0)))
     number = F.coalesce(F.size(F.filter("_found", lambda e: ~_is("card", e) | valid_card(e))), F.lit(0))
     new = F.transform("_found", lambda e: F.when(_is("card", e) & ~valid_card(e), e).otherwise(surrogate(e, secret)))
-    between = F.split("text", ENTITY, -1)
+    between = F.split("text", F.col("_entity"), -1)
     text = F.when(F.size("_found") > 0, F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_replaced", F.greatest(number, F.lit(0)).cast("long")).drop("_found")
+    return found.withColumn("text", text).withColumn("n_replaced", F.greatest(number, F.lit(0)).cast("long")).drop("_names", "_entity", "_found")
 
 
 def documents_without_personal_data(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:

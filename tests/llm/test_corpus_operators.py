@@ -237,11 +237,32 @@ def test_secrets_in_either_case(spark):
         assert row.n_replaced == 1 and token not in row.text and re.fullmatch(f'TOKEN = "[{digits}]{{40}}"', row.text)
 
 
+def test_later_mentions_and_national_phones(spark):
+    """The names and numbers below are made up."""
+    texts = [
+        "Smith left. Mr John Smith came; John Smith said so, and Smith's son, John, too. Smithers stayed.",
+        "Prof. Dr. Ada Quill-O'Dare met Mary K. McAdam. McAdam and Quill-O'Dare agreed.",
+        *(f"call {n}, now" for n in ("(212) 555-0134", "212-555-0134", "1-212-555-0134", "030 1234567", "01 23 45 67 89", "0171/1234567")),
+        "on 2024-01-02 10 000 of 123-45 in 1.2.3, John went; Smith stayed",
+    ]
+    rows = surrogates.with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    first = re.fullmatch(r"(\w+) left\. Mr (\w+) \1 came; \2 \1 said so, and \1's son, \2, too\. Smithers stayed\.", rows[0].text)
+    assert first and first[1] != "Smith" and first[2] != "John" and rows[0].n_replaced == 5
+    second = re.fullmatch(r"Prof\. Dr\. \w+ (\S+) met \w+ \w\. (\w+)\. \2 and \1 agreed\.", rows[1].text)
+    assert second and second[1] != "Quill-O'Dare" and second[2] != "McAdam"
+    for old, row in zip(texts[2:8], rows[2:8], strict=True):
+        assert row.n_replaced == 1 and row.text != old and re.sub(r"\d", "9", row.text) == re.sub(r"\d", "9", old)
+    assert rows[8].text == texts[8] and rows[8].n_replaced == 0
+
+
 def test_endless_constructs_in_long_texts(spark):
     """Long runs of labels, and elements that never end, are read in one go."""
     texts = ["see x@" + "a." * 50_000 + "com", "x@" + "a." * 126 + "com", "a." * 50_000]
     rows = surrogates.with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()
     assert [r.n_replaced for r in rows] == [0, 1, 0] and [len(r.text) for r in rows] == [len(t) for t in texts]
+    names = ["Dr " * 50_000, "Dr " + "Ab" * 50_000, "Anna " * 50_000]
+    rows = surrogates.with_surrogates(spark.createDataFrame(list(enumerate(names)), "doc_id long, text string"), "key").collect()
+    assert all(r.n_replaced for r in rows)
     pages = [("a<br>b<!--" + "<!--" * 20_000,), ("a<p>b" + "<script>" * 20_000,), ("a<script>x</script>\nb<!-- c -->",)]
     lines = spark.createDataFrame(pages, "html string").select(boilerplate.page_lines(F.col("html")).alias("x")).collect()
     assert [r.x for r in lines] == [["a", "b"]] * 3
