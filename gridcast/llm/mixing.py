@@ -1,6 +1,6 @@
 """Mix a corpus from its sources in set proportions.
 
-Each source gives a set number of words, drawn without repeats until it is used up and then once
+Each source gives a set number of words, as nearly as whole documents allow, drawn without repeats until it is used up and then once
 more from its start. Its documents lie in permuted blocks, so what is drawn is a run of blocks.
 A splitting tree deals these blocks out among the output shards: at each node, the node's blocks
 are split in two halves, and how many of each source's blocks go left follows the multivariate
@@ -90,11 +90,11 @@ def split_blocks(quotas: DataFrame, levels: int = LEVELS, seed: int = SEED) -> D
 
 def mix_sources(docs: DataFrame, share: float = SHARE, weights: tuple = WEIGHTS, most_repeats: int = MOST_REPEATS, seed: int = SEED) -> DataFrame:
     """``docs(doc_id, source, size)`` with ``source_size``, ``target`` and ``draws``: for each time
-    that a document is drawn, the ``shard``, its ``rank`` in the order inside the shard, and how
-    many ``words`` from its start are taken.
+    that a document is drawn, the ``shard``, its ``rank`` in the order inside the shard, and the
+    ``words`` taken, which are all it has.
 
-    A source's draws add up to its target, rounded to whole words, so at most one document in each
-    pass over a source is cut short. Documents of size zero and documents not drawn have no draws.
+    The document in which a source reaches its target is taken if that comes nearer to the target
+    than leaving it out. Documents of size zero and documents not drawn have no draws.
     A null source is a source of its own. The same rows give the same mix. Other columns stay,
     but for ones named like a new column."""
     own, new = ["doc_id", "source", "size"], ["source_size", "target", "draws"]
@@ -126,7 +126,7 @@ def mix_sources(docs: DataFrame, share: float = SHARE, weights: tuple = WEIGHTS,
         lambda p: F.struct(
             p["shard"].alias("shard"),
             F.xxhash64(F.lit(seed + 2), "doc_id", p["again"]).alias("rank"),
-            F.greatest(F.lit(0).cast("long"), F.least(F.col("size"), p["open"] - F.col("start"))).alias("words"),
+            F.when((p["open"] > F.col("start")) & (2 * (p["open"] - F.col("start")) >= F.col("size")), F.col("size")).otherwise(0).alias("words"),
         ),
     )
     return joined.withColumn("draws", F.filter(draws, lambda d: d["words"] > 0)).select(*own, *others, *new)
@@ -138,17 +138,12 @@ def with_sizes(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: each drawn document once for every draw, cut after the words taken, with
-    the columns of ``docs``, which include ``doc_id``, ``source`` and ``text``. Rows that give
-    no words are left out."""
+    """The mix itself: each drawn document once for every draw, with the columns of ``docs``, which
+    include ``doc_id``, ``source`` and ``text``. Documents without words are left out."""
     columns = docs.columns
     docs, others = set_aside(docs, ["doc_id", "source", "text"])
     mix = mix_sources(with_sizes(docs), **options).select("*", F.explode("draws").alias("draw"))
-    pieces = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")  # words with the white space after them
-    leading = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    cut = F.array_join(F.slice(pieces, F.lit(1), F.col("draw.words").cast("int") + leading), "")
-    text = F.when(F.col("draw.words") < F.col("size"), cut).otherwise(F.col("text"))
-    return mix.withColumn("text", text).select("doc_id", "source", "text", *others).select(*columns)
+    return mix.select("doc_id", "source", "text", *others).select(*columns)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

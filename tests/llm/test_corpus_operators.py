@@ -105,7 +105,8 @@ def test_mix_meets_targets_and_repeats(spark, docs):
     rows["taken"] = [sum(d["words"] for d in draws) for draws in rows.draws]
     assert len(rows) == docs.count() and (rows.taken <= 2 * rows["size"]).all()
     sources = rows.groupby(rows.source.fillna("~")).agg({"size": "sum", "source_size": "first", "target": "first", "taken": "sum"})
-    assert (sources["size"] == sources.source_size).all() and (sources.taken - sources.target).abs().max() <= 0.5
+    assert (sources["size"] == sources.source_size).all() and ((sources.taken - sources.target).abs() <= rows.groupby(rows.source.fillna("~"))["size"].max() / 2 + 0.5).all()
+    assert all(d["words"] == size for draws, size in zip(rows.draws, rows["size"], strict=True) for d in draws)
     assert sources.target.sum() == pytest.approx(1.5 * sources["size"].sum()) and (sources.target <= 2 * sources["size"]).all()
     free = sources[sources.target < 2 * sources["size"]]
     weights = [dict(zip(sources.index, (5, 2, 1, 5, 2), strict=False))[s] for s in free.index]
