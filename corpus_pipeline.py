@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.contamination import find_benchmark_passages
 from gridcast.llm.language import UNDETERMINED, fit_languages, language_of
-from gridcast.llm.mixing import mixed_documents
+from gridcast.llm.mixing import ORDER, mixed_documents
 from gridcast.llm.near_copies import near_copies
 from gridcast.llm.storage import stored, table
 from gridcast.llm.token_file import token_index
@@ -42,13 +42,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that the sources' shares of all words follow their weights. A document
-    drawn twice is there twice."""
+    drawn twice is there twice. The shard and rank of each draw give its place in the mix."""
     return mixed_documents(docs)
 
 
 def write_token_file(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the mix into a token file and list its documents as read back from the file."""
-    return token_index(spark, docs)
+    """Encode the mix, in its own order, into a token file and list its documents as read back from the file."""
+    return token_index(spark, docs, order=ORDER)
 
 
 STAGES = [

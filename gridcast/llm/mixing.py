@@ -23,6 +23,8 @@ BLOCKS, BLOCK_DOCUMENTS = 1024, 1 << 16
 #: The tree has this many levels, and the mix 2 ** LEVELS shards.
 LEVELS = 4
 SEED = 17
+#: Columns that give a mixed document's place.
+ORDER = ("shard", "rank")
 
 #: Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -139,11 +141,14 @@ def with_sizes(docs: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each drawn document once for every draw, with the columns of ``docs``, which
-    include ``doc_id``, ``source`` and ``text``. Documents without words are left out."""
+    include ``doc_id``, ``source`` and ``text``, and its ``shard`` and ``rank``, by which the rows are
+    ordered. Documents without words are left out."""
+    docs = docs.drop(*ORDER)
     columns = docs.columns
     docs, others = set_aside(docs, ["doc_id", "source", "text"])
     mix = mix_sources(with_sizes(docs), **options).select("*", F.explode("draws").alias("draw"))
-    return mix.select("doc_id", "source", "text", *others).select(*columns)
+    mixed = mix.select("doc_id", "source", "text", *others, "draw.shard", "draw.rank").select(*columns, *ORDER)
+    return mixed.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -191,10 +191,10 @@ def _shard_row(part: int, shard: int, first: int, ids: list[bytes], docs: list[i
     return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _SHARD.types, strict=True)], schema=_SHARD)
 
 
-def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, shard_tokens: int = SHARD_TOKENS) -> None:
-    """Encode ``docs(doc_id, text)`` in ascending order of ``doc_id`` (null first) and write the
-    shards to ``path``. Every document ends with :data:`END_ID`; a null text has only that.
-    Repeated ids stay, in no set order among themselves. Other columns are ignored."""
+def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, shard_tokens: int = SHARD_TOKENS, order: tuple[str, ...] = ("doc_id",)) -> None:
+    """Encode ``docs(doc_id, text)`` in ascending order of the columns ``order`` (null first) and
+    write the shards to ``path``. Every document ends with :data:`END_ID`; a null text has only that.
+    Rows that are equal in ``order`` stay, in no set order among themselves. Other columns are ignored."""
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
@@ -216,10 +216,14 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, shard_tokens:
         if ids:
             yield _shard_row(part, shard, first, ids, names, encoder.alphabet)
 
-    # The row number lets many rows of one id go to several tasks.
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.monotonically_increasing_id().alias("row"))
+    # The row number lets many rows of one place go to several tasks.
+    number = F.monotonically_increasing_id().alias("_row")
+    ids = F.col("doc_id").cast("long")
+    keys = [(ids if c == "doc_id" else F.col(c)).alias(f"_{i}") for i, c in enumerate(order)]
+    rows = docs.select(ids.alias("doc_id"), F.col("text").cast("binary").alias("text"), *keys, number)
+    by = [f"_{i}" for i in range(len(order))] + ["_row"]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.repartitionByRange(parts, "doc_id", "row").sortWithinPartitions("doc_id", "row").select("doc_id", "text")
+    dealt = rows.repartitionByRange(parts, *by).sortWithinPartitions(*by).select("doc_id", "text")
     dealt.mapInArrow(encode, SCHEMA).write.parquet(path)
 
 
@@ -243,11 +247,11 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return found.join(before, "part").select("doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids_crc32")
 
 
-def token_index(spark: SparkSession, docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Write ``docs`` to a new token file in the shared folder and list its documents as read
-    back. The tokenizer is ``word_bpe_49k.json`` in the folder TOKENIZER_DIR unless given."""
+def token_index(spark: SparkSession, docs: DataFrame, tokenizer_file: str | None = None, order: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Write ``docs`` in the given order to a new token file in the shared folder and list its
+    documents as read back. The tokenizer is ``word_bpe_49k.json`` in the folder TOKENIZER_DIR unless given."""
     path = f"{shared_folder(spark)}/gridcast-llm/tokens-{uuid.uuid4().hex}"
-    write_tokens(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), path)
+    write_tokens(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), path, order=order)
     return read_documents(spark, path)
 
 

@@ -112,7 +112,7 @@ def test_mix_meets_targets_and_repeats(spark, docs):
     weights = [dict(zip(sources.index, (5, 2, 1, 5, 2), strict=False))[s] for s in free.index]
     assert np.ptp(free.target / weights) < 1e-6 * free.target.max()
     mixed = mixing.mixed_documents(docs)
-    assert mixed.columns == docs.columns and mixed.agg(F.sum("size")).first()[0] == mixed.count()
+    assert mixed.columns == [*docs.columns, "shard", "rank"] and mixed.agg(F.sum("size")).first()[0] == mixed.count()
     assert mixing.with_sizes(mixed).agg(F.sum("size")).first()[0] == rows.taken.sum()
 
 
