@@ -1,7 +1,8 @@
 """Licences of the files in a source tree.
 
-Passages that speak of licensing are compared with the notices of known licences by the cosine of
-their word weights, rare words counting more. A file without a notice of its own takes the licence
+Lines that speak of licensing are compared with short notices of known licences, and whole header
+blocks and files with their standard headers and texts, by the cosine of their word weights, rare
+words counting more. A file without a notice of its own takes the licence
 file of the nearest directory above it.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,8 +22,8 @@ from gridcast.llm.storage import set_aside, stored
 #: Notices by which licences are usually declared, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0"],
-    "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "SPDX-License-Identifier: MIT"],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", "Redistribution and use in source and binary forms, with or without modification, are permitted, neither the name", "SPDX-License-Identifier: BSD-3-Clause"],
+    "MIT": ["Released under the MIT License", "SPDX-License-Identifier: MIT"],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", "SPDX-License-Identifier: BSD-3-Clause"],
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"],
     "GPL-2.0": ["This program is licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0"],
     "GPL-3.0": ["This program is licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0"],
@@ -35,6 +37,31 @@ NOTICES = {
     "Proprietary": ["All rights reserved. Unauthorized copying of this file is prohibited", "Proprietary and confidential"],
 }
 LEAST_SIMILARITY = 0.7
+_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}
+General Public License as published by the Free Software Foundation, either version {1} of the License, or (at your
+option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} General Public
+License for more details. You should have received a copy of the GNU {0} General Public License along with this program.
+If not, see <https://www.gnu.org/licenses/>."""
+#: Standard headers of source files.
+HEADERS = {
+    "GPL-2.0": _GNU.format("", 2),
+    "GPL-3.0": _GNU.format("", 3),
+    "LGPL-2.1": _GNU.format("Lesser", "2.1"),
+    "LGPL-3.0": _GNU.format("Lesser", 3),
+    "AGPL-3.0": _GNU.format("Affero", 3),
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
+required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
+BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
+governing permissions and limitations under the License.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+}
+#: Whole texts share many common words, so they must be more alike than single lines.
+LEAST_TEXT_SIMILARITY = 0.9
+#: Lines of a header that speak of licensing are at most so far apart, and its ends so far from them.
+HEADER_GAP = 8
 #: Names of files that state the licence of their directory.
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)(\.[a-z]+)?$"
 
@@ -46,6 +73,32 @@ def _terms(text: str) -> Counter:
     return Counter(_TERM.findall(text.lower()))
 
 
+def standard_texts() -> dict[str, list[str]]:
+    """The full texts of licences, by SPDX identifier."""
+    return {file.stem: [file.read_text(encoding="utf-8")] for file in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))}
+
+
+def header_blocks(text: str) -> list[str]:
+    """The paragraphs around lines that speak of licensing, those near each other as one block; and
+    the whole text. There are none if no line does."""
+    lines = text.split("\n")
+    runs: list[list[int]] = []
+    for i in (i for i, line in enumerate(lines) if _SPEAKS.search(line)):
+        if runs and i - runs[-1][1] <= HEADER_GAP:
+            runs[-1][1] = i
+        else:
+            runs.append([i, i])
+    blocks = []
+    for first, last in runs:
+        start, stop = first, last + 1
+        while start > max(0, first - HEADER_GAP) and _TERM.search(lines[start - 1].lower()):
+            start -= 1
+        while stop < min(len(lines), last + 1 + HEADER_GAP) and _TERM.search(lines[stop].lower()):
+            stop += 1
+        blocks.append("\n".join(lines[start:stop]))
+    return [*blocks, text] if blocks else []
+
+
 class NoticeIndex:
     """The notices as sparse vectors of length one, listed by word."""
 
@@ -88,10 +141,19 @@ class NoticeIndex:
 
 def licence_notice(text: Column, notices: dict[str, list[str]] = NOTICES, least: float = LEAST_SIMILARITY) -> Column:
     """A struct ``licence, similarity`` for a text; null without a notice that is similar enough."""
-    index = NoticeIndex(notices)
-
-    def scan(texts: pa.Array) -> pa.Array:
-        found = [index.scan(t.as_py() or "") for t in texts]
+    lines, headers, texts = NoticeIndex(notices), NoticeIndex({k: [v] for k, v in HEADERS.items()}), NoticeIndex(standard_texts())
+
+    def best(text: str) -> tuple[str, float] | None:
+        blocks = header_blocks(text)
+        whole = min(map(texts.nearest, blocks), default=(0.0, ""))
+        if -whole[0] >= LEAST_TEXT_SIMILARITY:
+            return whole[1], -whole[0]
+        header = min(map(headers.nearest, blocks), default=(0.0, ""))
+        line = lines.scan(text)
+        return (header[1], -header[0]) if header[1] and (not line or -header[0] > line[1]) else line
+
+    def scan(passages: pa.Array) -> pa.Array:
+        found = [best(t.as_py() or "") for t in passages]
         kept = [{"licence": f[0], "similarity": f[1]} if f and f[1] >= least else None for f in found]
         return pa.array(kept, pa.struct([("licence", pa.string()), ("similarity", pa.float64())]))
 

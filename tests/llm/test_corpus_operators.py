@@ -288,6 +288,28 @@ def test_licences_from_headers_and_directories(spark):
     }
 
 
+def test_licences_from_whole_headers_and_texts(spark):
+    """The holders' names are made up."""
+    gpl = """# Copyright (C) 2020 Ann Lee
+#
+# Foo is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version {} of the License, or
+# (at your option) any later version.
+#
+# Foo is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+
+""" + "x = 1\n" * 500
+    full = licences.standard_texts()
+    rows = [("GPL-2.0", gpl.format(2)), ("GPL-3.0", gpl.format(3))]
+    rows += [(name, full[name][0].replace("<year> <owner>", "2020, Ann Lee")) for name in ("BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "MIT")]
+    found = spark.createDataFrame(rows, "expected string, text string").select("expected", licences.licence_notice(F.col("text")).alias("f")).collect()
+    assert len(found) == 6 and all(r.f and r.f.licence == r.expected for r in found)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_copies.near_copies(none).count() == 0
