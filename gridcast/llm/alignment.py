@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,13 @@ CHUNK = 1 << 20
 #: that the links are shuffled to the counts.
 MOST_SENT = 2_000_000
 SPACE = "▁"
+#: Words are forgotten in two halves of this size. A text kept whole is remembered up to this length.
+CACHED_WORDS, LONGEST_KEPT = 250_000, 64
+#: A word takes the white space before it along, and a carriage return joins it to the next word. White
+#: space outside ASCII can join the space after it, so a text that has some is kept whole.
+_WORD = re.compile(r"\s*\S+(?:\r\s*\S*)*|\s+", re.ASCII)
+_ODD_SPACE = re.compile("[\x85\xa0\u1680\u180e\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_JOINED = re.compile(rb"\S[ \n\t\f\v]")
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
 
 
@@ -49,27 +57,73 @@ class Aligner:
         size = self.b.get_piece_size()
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(map(self.b.id_to_piece, range(size)))]
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in side], np.int64) for side in (self.a_bytes, self.b_bytes))
+        if any(_JOINED.search(t) for t in self.b_bytes):
+            raise ValueError("this model joins words")
+        self.words: dict[str, tuple[bytes, bytes] | None] = {}
+        self.older: dict[str, tuple[bytes, bytes] | None] = {}  # words not used since the cache was last full
         # How an id is written inside a group and at its end.
         self.a_words = np.array([f"{i}{mark}" for mark in ",|" for i in range(len(pieces))], object)
         self.b_words = np.array([f"{i}{mark}" for mark in ",;" for i in range(size)], object)
 
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """The ids of both sides, or none where they don't spell the text with a space before it."""
-        a = self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-        found = [(x.ids, y) for x, y in zip(a, self.b.encode(texts, num_threads=1), strict=True)]
-        for i, (text, (x, y)) in enumerate(zip(texts, found, strict=True)):
-            spelt = b" " + text.encode()
-            if not text or b"".join(map(self.a_bytes.__getitem__, x)) != spelt or b"".join(map(self.b_bytes.__getitem__, y)) != spelt:
-                found[i] = [], []
-        return found
+    def encode(self, text: str) -> tuple[bytes, bytes]:
+        """The ids of both sides as 32-bit integers, or none where they don't spell the text with a
+        space before it. Ids of words seen before are remembered."""
+        if not text:
+            return b"", b""
+        text = " " + text
+        words = [text] if _ODD_SPACE.search(text) else _WORD.findall(text)
+        known = self.words
+        if missing := [word for word in dict.fromkeys(words) if word not in known]:
+            if len(known) > CACHED_WORDS:
+                self.words, self.older = {}, known
+                known = self.words
+                missing = list(dict.fromkeys(words))
+            for word in missing:
+                if word in self.older:
+                    known[word] = self.older[word]
+            self._learn([word for word in missing if word not in known])
+        ids = [known[word] for word in words]
+        if len(words) == 1 and len(text) > LONGEST_KEPT:
+            del known[text]
+        return (b"", b"") if None in ids else (b"".join([i[0] for i in ids]), b"".join([i[1] for i in ids]))
+
+    def _learn(self, words: list[str]) -> None:
+        """No token crosses into the white space before a word, so words can be encoded in one text.
+        One that ends with white space would join the next word's and is encoded alone."""
+        joined = [word for word in words if not word[-1].isspace()]
+        if not self._learn_together(joined):
+            for word in joined:
+                self._learn_together([word])
+        for word in words:
+            if word[-1].isspace():
+                self._learn_together([word])
+
+    def _learn_together(self, words: list[str]) -> bool:
+        text = "".join(["x", *words])  # every word begins with white space, as after another word
+        spelt = b" " + text.encode()
+        ends = np.cumsum([2, *(len(word.encode()) for word in words)])
+        sides = []
+        for ids, names, sizes in (
+            (self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, self.a_bytes, self.a_sizes),
+            (self.b.encode(text), self.b_bytes, self.b_sizes),
+        ):
+            if b"".join(map(names.__getitem__, ids)) != spelt:
+                if len(words) == 1:
+                    self.words[words[0]] = None
+                return False
+            tokens = np.array(ids, "<i4")
+            stops = np.searchsorted(np.cumsum(sizes[tokens]), ends, "right").tolist()
+            sides.append([tokens[i:j].tobytes() for i, j in pairwise(stops)])
+        self.words.update(zip(words, zip(*sides, strict=True), strict=True))
+        return True
 
     def align(self, texts: list[str]) -> list[pa.Array]:
         """The columns of :data:`ALIGNED` but ``doc_id``."""
-        ids = self.encode(texts)
+        ids = [self.encode(text) for text in texts]
         sides = []
         for side, sizes in enumerate((self.a_sizes, self.b_sizes)):
-            counts = np.array([len(pair[side]) for pair in ids], np.int64)
-            tokens = np.fromiter((i for pair in ids for i in pair[side]), np.int64, counts.sum())
+            counts = np.array([len(pair[side]) // 4 for pair in ids], np.int64)
+            tokens = np.frombuffer(b"".join([pair[side] for pair in ids]), "<i4").astype(np.int64)
             ends = np.cumsum(sizes[tokens])
             # Offsets run on through all texts, so they are in order for the merge.
             sides.append(pd.DataFrame({"doc": np.repeat(np.arange(len(ids)), counts), "at": ends - sizes[tokens], "end": ends, "id": tokens}))

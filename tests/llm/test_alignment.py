@@ -67,6 +67,19 @@ def test_alignment_equals_all_pairs(spark, monkeypatch):
     assert alignment.best_links(alignment.aligned_tokens(docs.limit(0), *FILES), b_size).count() == 0
 
 
+def test_remembered_words_encode_as_whole_texts():
+    with open(FILES[0], encoding="utf-8") as definition, open(FILES[1], "rb") as model:
+        aligner = alignment.Aligner(definition.read(), model.read())
+    aligner.a.encode_special_tokens = True
+    rng = np.random.default_rng(8)
+    letters = [*"aeinstE.,'?-07 \n\t\r", "  ", " ", " ", "\x1c", "\x85", "\xa0", "\u2003", "é", "İ", "漢", "🙂", "'s", "\u0301", "<s>"]
+    for _ in range(4000):
+        text = "".join(rng.choice(letters, rng.integers(1, 25)))
+        whole = aligner.a.encode(" " + text, add_special_tokens=False).ids, aligner.b.encode(text)
+        got = [np.frombuffer(side, "<i4").tolist() for side in aligner.encode(text)]
+        assert got == list(whole) or (got == [[], []] and b"".join(aligner.b_bytes[i] for i in whole[1]) != b" " + text.encode())
+
+
 def test_very_long_text(spark):
     text = "one very long text of many words " * 20_000
     row = alignment.aligned_tokens(spark.createDataFrame([(1, text)], "doc_id long, text string"), *FILES).first()
