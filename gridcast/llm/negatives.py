@@ -24,6 +24,8 @@ LEAST, MOST = 30, 90
 SCALE = 256
 #: Candidates and anchors that a task holds at a time, and anchors of one matrix product.
 BLOCK, ANCHOR_BLOCK, TILE = 1 << 15, 1 << 13, 128
+#: Candidates are not cut into smaller blocks than this to give every task some.
+SMALL_BLOCK = 1 << 10
 #: Matrices with a side of at most this length are multiplied directly.
 LEAF = 32
 
@@ -82,7 +84,8 @@ def _best_per_tile(rows: DataFrame, anchors: DataFrame, keys: list[str], choose,
     """``choose(anchor, scores, ids, labels)`` for every anchor and every block of the rows that
     agree with it in ``keys``; it gives lists of the columns that follow ``anchor_id`` in ``schema``."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks, anchor_blocks = max(partitions, -(-rows.count() // BLOCK)), -(-anchors.count() // ANCHOR_BLOCK)
+    candidates = rows.count()
+    blocks, anchor_blocks = max(min(partitions, candidates // SMALL_BLOCK), -(-candidates // BLOCK)), -(-anchors.count() // ANCHOR_BLOCK)
     names = [column.split()[0] for column in schema.split(", ")]
 
     def dealt(side: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
