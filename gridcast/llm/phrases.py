@@ -7,9 +7,9 @@ share of common hashes among the least of two texts estimates how alike their ph
 
 from __future__ import annotations
 
-import zlib
-from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 #: Hashes that a fingerprint keeps. The standard error of a likeness is at most 0.045.
 PLACES = 128
+BASE = 0x9E3779B97F4A7C15
 #: Rows worked on between two outputs.
 ROWS = 64
 
@@ -35,43 +36,62 @@ def _common_start(a: str, b: str) -> int:
 
 
 class Phrases:
-    """The phrases of a text in order, where each ends, and their hashes."""
+    """The phrases of a text in order, the empty one first, where each ends, and their hashes."""
 
     def __init__(self, text: str, other: Phrases | None = None) -> None:
         """The phrases up to the place where the text parts from ``other``'s are taken over."""
         self.text = text
-        kept = 0
-        if other and text[:1] == other.text[:1]:
-            kept = bisect_right(other.ends[:-1], _common_start(text, other.text))  # the last phrase may be cut short
-        self.ends = other.ends[:kept] if kept else []
-        self.list = other.list[:kept] if kept else []
-        new = self._cut(self.ends[-1] if kept else 0)
-        crc = np.fromiter((zlib.crc32(p.encode("utf-8", "replace")) for p in new), np.uint32, len(new))
-        hashes = (crc ^ crc >> np.uint32(15)) * np.uint32(0x2C1B3C6D)  # spreads the checksums of short phrases
-        hashes ^= hashes >> np.uint32(12)
-        self.hashes = np.concatenate((other.hashes[:kept], hashes)) if kept else hashes
-
-    def _cut(self, start: int) -> list[str]:
-        text, size, known, before = self.text, len(self.text), {"", *self.list}, len(self.list)
-        phrases, ends = self.list, self.ends
+        if other:
+            kept = int(np.searchsorted(other.ends, _common_start(text, other.text), "right"))
+            self.known, start = dict.fromkeys(islice(other.known, kept)), int(other.ends[kept - 1])
+        else:
+            kept, self.known, start = 1, {"": None}, 0
+        self._cut(start)
+        sizes = np.fromiter(map(len, islice(self.known, kept, None)), np.int64, len(self.known) - kept)
+        ends = np.cumsum(sizes)
+        hashes = _hashes(text[start:], ends - sizes, ends)
+        self.ends = np.concatenate((other.ends[:kept] if other else [0], start + ends)).astype(np.int64)
+        self.hashes = np.concatenate((other.hashes[: kept - 1], hashes)) if other else hashes
+
+    def _cut(self, start: int) -> None:
+        """Add the phrases from ``start`` on. A last piece that is a phrase already adds none."""
+        text, size, known = self.text, len(self.text), self.known
         while start < size:
             end = start + 3  # most phrases are about as long; all that begin a phrase are phrases
             phrase = text[start:end]
             if phrase in known:
-                while phrase in known and end < size:
+                while end < size:
                     end += 1
                     phrase = text[start:end]
+                    if phrase not in known:
+                        break
+                else:
+                    return
             else:
                 while (shorter := phrase[:-1]) not in known:
                     phrase = shorter
-            known.add(phrase)
-            phrases.append(phrase)
+            known[phrase] = None
             start += len(phrase)
-            ends.append(start)
-        return phrases[before:]
 
     def fingerprint(self) -> np.ndarray:
-        return np.unique(self.hashes)[:PLACES]
+        hashes = np.sort(self.hashes)
+        return hashes[np.diff(hashes, prepend=hashes[:1] + np.uint32(1)) != 0][:PLACES]
+
+
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of an odd number and of its inverse, modulo 2 ** 64."""
+    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(size, p % 2**64, np.uint64)]) for p in (BASE, pow(BASE, -1, 2**64)))
+
+
+def _hashes(text: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each piece of the text: its characters as digits of a number, well mixed."""
+    up, down = _powers(1 << max(16, len(text).bit_length()))
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * up[: len(codes)])))
+    found = (sums[ends] - sums[starts]) * down[starts]
+    found = (found ^ found >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (found >> np.uint64(32)).astype(np.uint32)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -79,7 +99,8 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     least = np.union1d(a, b)
     if len(a) == PLACES or len(b) == PLACES:
         least = least[:PLACES]
-    return float(np.isin(np.intersect1d(a, b, assume_unique=True), least).sum() / len(least)) if len(least) else 1.0
+    common = np.intersect1d(a, b, assume_unique=True)
+    return float(np.searchsorted(common, least[-1], "right") / len(least)) if len(least) else 1.0
 
 
 def written(fingerprint: np.ndarray) -> str:

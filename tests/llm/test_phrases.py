@@ -24,12 +24,12 @@ def test_phrases_equal_a_plain_parser_also_when_continued():
     for words in (0, 1, 2, 40, 300):
         text, tail = made_up(rng, words), made_up(rng, 20)
         first = phrases.Phrases(text)
-        assert set(first.list) == set(plain_phrases(text)) | ({first.list[-1]} if first.list else set())
+        assert list(first.known) == ["", *plain_phrases(text)]
         for revised in (text[: len(text) * 3 // 4] + tail, text + tail, text[:-1], tail, ""):
             new, again = phrases.Phrases(revised, first), phrases.Phrases(revised)
-            assert (new.list, new.ends) == (again.list, again.ends) and (new.hashes == again.hashes).all()
-            assert "".join(new.list) == revised
-        assert first.text == text and "".join(first.list) == text
+            assert list(new.known) == list(again.known) == ["", *plain_phrases(revised)]
+            assert (new.ends == again.ends).all() and (new.hashes == again.hashes).all() and len(set(new.hashes)) == len(new.known) - 1
+        assert first.text == text
 
 
 def test_likeness_estimates_common_phrases():
