@@ -16,6 +16,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.session import stored_once
+
 CHUNK_ROWS = 8192
 
 
@@ -125,3 +127,18 @@ def max_before(
     buckets = buckets.select(*keys, "_bucket", F.max("_bmax").over(earlier).alias("_prev"))
     steps = per_step.join(buckets, [*keys, "_bucket"]).select(*keys, order, F.greatest("_in", "_prev").alias(out))
     return df.join(steps, [*keys, order])
+
+
+def numbered(df: DataFrame, order: Sequence[str], out: str = "position") -> DataFrame:
+    """``df`` with the place of each row in the whole table, from 1 on without gaps, in ascending
+    ``order`` (which must be unique).
+
+    Rows are dealt out by ranges of ``order`` and stored, each with its number inside its range; a small
+    table with the rows of each range gives what lies before it. No task sees more than one range."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    rows = stored_once(rows, "numbered").withColumn("_range", F.shiftrightunsigned("_id", 33))  # the id's upper bits name the partition
+    sizes = rows.groupBy("_range").agg(F.count("*").alias("_n"))  # one row per shuffle partition
+    before = sizes.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_before"))
+    place = F.col("_before") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return rows.join(F.broadcast(before), "_range").withColumn(out, place).drop("_id", "_range", "_before")

@@ -39,11 +39,24 @@ def candidates(clean: DataFrame, watermarks: DataFrame, as_of: str, start: str |
     )
 
 
-def stored_keys(clean: DataFrame, watermarks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys already in staging according to the watermarks: rows of a non-pending source that
+def stored_rows(clean: DataFrame, watermarks: DataFrame) -> DataFrame:
+    """Readings already in staging according to the watermarks: rows of a non-pending source that
     arrived no later than that source's last update."""
     wm = F.broadcast(watermarks.filter(F.col("status") != "PENDING").select(F.col("source_name").alias("source"), "updated_at"))
-    return clean.join(wm, "source").filter(F.col("received_at") <= F.col("updated_at")).select(*keys).distinct()
+    return clean.join(wm, "source").filter(F.col("received_at") <= F.col("updated_at")).drop("updated_at")
+
+
+def stored_keys(clean: DataFrame, watermarks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of :func:`stored_rows`."""
+    return stored_rows(clean, watermarks).select(*keys).distinct()
+
+
+def earliest_start(watermarks: DataFrame, as_of: str) -> str:
+    """The earliest time at which the window of any source begins. One small value, so that scans of the
+    readings can be pruned by it."""
+    start, _ = window_bounds(as_of)
+    day_before = F.lit(as_of).cast("timestamp_ntz") - F.expr("INTERVAL 1 DAY")  # of sources without a watermark
+    return watermarks.select(F.least(F.min(start), day_before).cast("string")).first()[0] or as_of
 
 
 def new_rows(

@@ -16,8 +16,7 @@ from gridcast.sources.tables import read_table
 
 STAGED_BOTH_CTE = STAGED_LOAD_CTE + ",\n" + STAGED_WEATHER_CTE
 
-FACT_CTE = STAGED_BOTH_CTE + """,
-fact AS (
+FACT_RULE_CTE = """fact AS (
   SELECT s.series_id, s.ts, s.load_mw, w.temp_c, w.windspeed_kmh, w.precip_mm, w.humidity_pct,
          lag(s.load_mw, 24) OVER (PARTITION BY s.series_id ORDER BY s.ts) AS lag_24,
          lag(s.load_mw, 168) OVER (PARTITION BY s.series_id ORDER BY s.ts) AS lag_168,
@@ -30,6 +29,8 @@ fact AS (
   LEFT JOIN wstaged w ON w.station_id = r.station_id AND w.ts = s.ts
 )"""
 
+FACT_CTE = f"{STAGED_BOTH_CTE},\n{FACT_RULE_CTE}"
+
 IMPUTED_CTE = FACT_CTE + """,
 imputed AS (
   SELECT series_id, ts, load_mw,
@@ -255,12 +256,15 @@ def chronological_split(spark: SparkSession, root: str, embargo: int = 0) -> Dat
     return mark_split(targets(spark, root), embargo).select("series_id", "ts", "forecast_horizon", "is_test")
 
 
-def _window_rows(spark: SparkSession, root: str, as_of: str) -> DataFrame:
+def in_training_window(rows: DataFrame, as_of: str) -> DataFrame:
+    """Rows with a load in the two calendar years before ``as_of``."""
     a = F.lit(as_of).cast("timestamp_ntz")
     start = F.add_months(F.to_date(a), -24).cast("timestamp_ntz") + (a - F.to_date(a).cast("timestamp_ntz"))
-    return staged_load(spark, root).filter(F.col("load_mw").isNotNull() & (F.col("ts") >= start) & (F.col("ts") < a)).select(
-        "series_id", "ts", "load_mw"
-    )
+    return rows.filter(F.col("load_mw").isNotNull() & (F.col("ts") >= start) & (F.col("ts") < a))
+
+
+def _window_rows(spark: SparkSession, root: str, as_of: str) -> DataFrame:
+    return in_training_window(staged_load(spark, root), as_of).select("series_id", "ts", "load_mw")
 
 
 def training_window(spark: SparkSession, root: str, as_of: str = "2025-01-01 00:00:00", min_rows: int = 1000) -> DataFrame:

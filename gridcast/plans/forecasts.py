@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import RMSE_TARGETS, SI_TARGETS, config_label, end_of_day_if_date, lookup, round2, start_of_day_if_date, target_status
+from gridcast.functions.sequence import numbered
 from gridcast.operators.forecasts import PER_SERIES_SCOPE, error_metrics, latest_run_rows, pair_with_actuals
 from gridcast.plans.sqlfrag import round2_sql
 from gridcast.plans.staging import STAGED_LOAD_CTE, staged_load
@@ -41,6 +42,9 @@ SELECT prediction_id, series_id, ts, target_ts, predicted_load_mw, model_run_at
 WHERE forecast_horizon = 'H1' AND ts BETWEEN TIMESTAMP '2024-12-13 00:00:00' AND TIMESTAMP '2024-12-27 00:00:00'
 ORDER BY ts DESC, prediction_id DESC LIMIT 10000"""
 
+PREDICTION_HISTORY_SQL = """SELECT row_number() OVER (ORDER BY ts, prediction_id) AS position, prediction_id, series_id, ts, target_ts,
+       forecast_horizon, predicted_load_mw, model_run_at FROM forecasts"""
+
 LATEST_PREDICTION_SQL = """SELECT series_id, forecast_horizon, prediction_id, ts, predicted_load_mw, model_run_at FROM (
   SELECT *, row_number() OVER (PARTITION BY series_id, forecast_horizon
                                ORDER BY ts DESC, model_run_at DESC, prediction_id DESC) AS rn FROM forecasts) WHERE rn = 1"""
@@ -229,6 +233,23 @@ def prediction_listing(
     )
 
 
+def prediction_history(
+    spark: SparkSession,
+    root: str,
+    horizon: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+    use_weather: bool | None = None,
+    use_rolling: bool | None = None,
+    algorithm: str | None = None,
+) -> DataFrame:
+    """All stored forecasts of all runs, oldest first, numbered from 1 so that a reader can page through
+    them. Filters work as in :func:`filter_predictions` and apply before numbering."""
+    found = select_predictions(forecasts_table(spark, root), horizon, start, end, use_weather, use_rolling, algorithm)
+    rows = found.select("prediction_id", "series_id", "ts", "target_ts", "forecast_horizon", "predicted_load_mw", "model_run_at")
+    return numbered(rows, ("ts", "prediction_id")).select("position", *rows.columns)
+
+
 def latest_prediction_rows(forecasts: DataFrame) -> DataFrame:
     """Per (series, horizon): the greatest ts, then newest run, then largest id."""
     best = F.max(F.struct("ts", "model_run_at", "prediction_id", "predicted_load_mw")).alias("b")

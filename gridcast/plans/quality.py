@@ -201,9 +201,8 @@ def coverage_report(spark: SparkSession, root: str, start: str = SPINE_START, en
     spine_end = datetime.fromisoformat(end).replace(minute=0, second=0, microsecond=0).isoformat(sep=" ")
     n_spine = spine_hours(spine_start, spine_end)
     in_spine = is_whole_hour("ts") & (F.col("ts") <= F.lit(spine_end).cast("timestamp_ntz"))
-    counts = inb.groupBy("series_id").agg(
-        F.count(F.lit(1)).alias("distinct_ts"), F.count_if(in_spine).alias("_spine")
-    )
+    from_spine = staged.filter((F.col("ts") >= F.lit(spine_start).cast("timestamp_ntz")) & (F.col("ts") <= e))
+    counts = from_spine.groupBy("series_id").agg(F.count_if(F.col("ts") >= s).alias("distinct_ts"), F.count_if(in_spine).alias("_spine"))
     gap_counts = gaps(inb).groupBy("series_id").agg(F.count(F.lit(1)).alias("gap_count"))
     series = staged.select("series_id").distinct()
     return (

@@ -1,10 +1,14 @@
-"""Streaming jobs over the stored reading tables: each reads its table as a file stream, runs
-the ingest to completion with an available-now trigger under a fresh folder of the shared
-checkpoint directory, and returns what the stream wrote."""
+"""Streaming jobs over the stored reading tables: each lays its table out in order of arrival, reads
+that as a file stream, runs the ingest to completion with an available-now trigger under a fresh
+folder of the shared checkpoint directory, and returns what the stream wrote."""
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast.operators.clean import WEATHER_MEASURES
 from gridcast.plans.staging import CLEAN_LOAD_CTE, STAGE_WEATHER_SQL
@@ -40,6 +44,8 @@ SELECT series_id, ts, load_mw, 'live_actual' AS kind FROM x
 WHERE ts > greatest(TIMESTAMP '2024-12-01 00:00:00', coalesce(mb, TIMESTAMP '2024-12-01 00:00:00'))"""
 
 
+log = logging.getLogger(__name__)
+
 #: Files that one micro-batch takes at most.
 FILES_PER_BATCH = 32
 
@@ -55,16 +61,49 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def reading_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
-    """A table's Parquet files read as an append-only stream (files are taken in arrival order)."""
+def reading_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+    """A folder of Parquet files read as an append-only stream, oldest file first. Later files must hold
+    later arrivals, as those of a running feed do; :func:`arrival_log` lays out a table that way."""
     schema = spark.read.parquet(path).schema
     r = spark.readStream.schema(schema)
-    return r.option("maxFilesPerTrigger", max_files_per_trigger).parquet(_stream_path(spark, path))
-
-
-def run_load_stream(spark: SparkSession, source_path: str, out: str, max_files_per_trigger: int = FILES_PER_BATCH) -> str:
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    return r.parquet(_stream_path(spark, path))
+
+
+def arrival_log(spark: SparkSession, table: str, log_path: str, files: int | None = None) -> bool:
+    """Write the readings of ``table`` to ``log_path`` in order of ``received_at``: each file holds later
+    arrivals than the one before, and equal arrival times share a file. A file stream takes files by
+    their modification time, so that is set in the same order. A complete log from an earlier start is
+    left as it is. Returns whether the store keeps the times; if not, the stream must take all
+    files in one batch."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop(log_path).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop(f"{log_path}/_SUCCESS")):
+        n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.read.parquet(table).repartitionByRange(n, F.col("received_at").asc_nulls_last()).write.mode("overwrite").parquet(log_path)
+    parts = sorted((f for f in fs.listStatus(hadoop(log_path)) if f.getPath().getName().startswith("part-")), key=lambda f: f.getPath().getName())
+    times = [f.getModificationTime() for f in parts]
+    if times == sorted(set(times)):
+        return True
+    first = (int(time.time()) - len(parts)) * 1000  # a second apart, since some stores keep whole seconds
+    for i, f in enumerate(parts):
+        fs.setTimes(f.getPath(), first + 1000 * i, -1)
+    return [fs.getFileStatus(f.getPath()).getModificationTime() for f in parts] == [first + 1000 * i for i in range(len(parts))]
+
+
+def ordered_stream(spark: SparkSession, table: str, out: str, max_files_per_trigger: int = FILES_PER_BATCH, files: int | None = None) -> DataFrame:
+    """The readings of ``table`` as a stream in order of arrival, by way of a log under ``out``."""
+    keeps_times = arrival_log(spark, table, f"{out}/arrivals", files)
+    if not keeps_times:
+        log.warning("the store at %s keeps no file times; all readings go into one batch", out)
+    return reading_stream(spark, f"{out}/arrivals", max_files_per_trigger if keeps_times else None)
+
+
+def run_load_stream(spark: SparkSession, source_path: str, out: str, max_files_per_trigger: int = FILES_PER_BATCH, files: int | None = None) -> str:
     """Stream a load reading table into ``out/stg_load`` to completion; returns the staging folder."""
-    q = stream_load_to_staging(reading_stream(spark, source_path, max_files_per_trigger), f"{out}/stg_load", f"{out}/_ckpt_load", counts=f"{out}/batch_counts")
+    source = ordered_stream(spark, source_path, out, max_files_per_trigger, files)
+    q = stream_load_to_staging(source, f"{out}/stg_load", f"{out}/_ckpt_load", counts=f"{out}/batch_counts")
     q.awaitTermination()
     return f"{out}/stg_load"
 
@@ -79,7 +118,7 @@ def stream_load_ingest(spark: SparkSession, root: str) -> DataFrame:
 def stream_weather_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Weather observations streamed into staging with insert-if-absent; the staged rows."""
     out = run_dir(spark, "stream_weather")
-    q = stream_weather_to_staging(reading_stream(spark, f"{root}/weather_readings.parquet"), f"{out}/stg_weather", f"{out}/_ckpt_weather")
+    q = stream_weather_to_staging(ordered_stream(spark, f"{root}/weather_readings.parquet", out), f"{out}/stg_weather", f"{out}/_ckpt_weather")
     q.awaitTermination()
     return spark.read.schema(WEATHER_STAGING_SCHEMA).parquet(f"{out}/stg_weather").select("station_id", "ts", *WEATHER_MEASURES, "source")
 
@@ -97,7 +136,7 @@ def live_actuals_feed(spark: SparkSession, root: str, start: str = "2024-12-01 0
     """Newly staged rows after each series' moving cursor, tagged live_actual."""
     out = run_dir(spark, "live_actuals")
     q = stream_live_actuals(
-        reading_stream(spark, f"{root}/load_readings.parquet"), f"{out}/stg_load", f"{out}/feed", f"{out}/cursors", f"{out}/_ckpt", start
+        ordered_stream(spark, f"{root}/load_readings.parquet", out), f"{out}/stg_load", f"{out}/feed", f"{out}/cursors", f"{out}/_ckpt", start
     )
     q.awaitTermination()
     return spark.read.schema(FEED_SCHEMA).parquet(f"{out}/feed").select("series_id", "ts", "load_mw", "kind")

@@ -37,8 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
     a temporary folder of its own."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="gridcast-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gridcast-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     if root.startswith("file:"):

@@ -26,7 +26,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     for t in TABLES:
         path = f"{root}/{t}.parquet"
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{files}')")
     return con
 
 

@@ -46,7 +46,7 @@ def rows_of(line):
 def grid(file_id, path, body):
     text = body.decode("utf-8", "replace")
     lines = re.split(r"\r?\n", text)
-    header = [h.strip() for h in rows_of(lines[0])] if lines[0] else []
+    header = rows_of(lines[0]) if lines[0] else []
     ti = next((header.index(a) for a in GRID_TIME if a in header), None)
     li = next((header.index(a) for a in GRID_LOAD if a in header), None)
     if ti is None or li is None:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from gridcast.plans.streams import reading_stream
+from gridcast.plans.streams import ordered_stream, reading_stream, run_load_stream
 from gridcast.session import run_dir
 from gridcast.streaming.ingest import emit_after_cursor, first_arrivals, stream_live_actuals, stream_load_to_staging
 
@@ -95,3 +95,28 @@ def test_live_feed_cursor(spark):
     # B's 03:00 reading arrives after 04:00 was emitted, so it is behind the cursor and missed.
     assert ("B", dt.datetime(2024, 12, 1, 3)) not in got
     assert ("A", dt.datetime(2024, 11, 30, 5)) not in got
+
+
+def test_many_files_in_any_order_give_the_batch_answer(spark):
+    """Later arrivals lie in earlier files, and every key arrives several times."""
+    base = run_dir(spark, "test_stream_order")
+    start = dt.datetime(2024, 12, 1)
+    rows = [
+        (f"S{i % 3}", start + dt.timedelta(hours=i % 40), 500.0 + n, "grid_csv", f"f{n:02d}", i, start + dt.timedelta(days=50 - n, minutes=i // 7))
+        for n in range(40) for i in range(60)
+    ]
+    table = spark.createDataFrame(rows, SCHEMA)
+    table.repartitionByRange(40, "file_path").write.parquet(f"{base}/table")
+    wanted = sorted(tuple(r) for r in first_arrivals(table).select("series_id", "ts", "load_mw").collect())
+    for files, per_batch in ((34, 9), (1, 1)):
+        out = f"{base}/out-{files}"
+        for _ in range(2):  # a second start finds nothing left to do
+            staging = run_load_stream(spark, f"{base}/table", out, per_batch, files)
+            got = spark.read.parquet(staging)
+            assert sorted(tuple(r) for r in got.select("series_id", "ts", "load_mw").collect()) == wanted
+        assert spark.read.parquet(f"{out}/batch_counts").count() == -(-files // per_batch)
+    live = f"{base}/live"
+    stream_live_actuals(ordered_stream(spark, f"{base}/table", live, 9, 34), f"{live}/stg", f"{live}/feed", f"{live}/cur", f"{live}/ckpt").awaitTermination()
+    emitted, _ = emit_after_cursor(first_arrivals(table), None, "2024-12-01 00:00:00")
+    rows_of = [sorted(tuple(r) for r in d.select("series_id", "ts", "load_mw").collect()) for d in (spark.read.parquet(f"{live}/feed"), emitted)]
+    assert rows_of[0] == rows_of[1]
