@@ -8,7 +8,7 @@ Shards are rows of a Parquet dataset:
 - ``part``, ``shard``: order of the shards; ``first_token``: tokens of the part before the shard;
 - ``n_tokens``, ``doc_ids``, ``doc_tokens``: its tokens, documents and tokens of each document;
 - ``rules``: the two symbols of each new symbol, as little-endian unsigned 32-bit integers; new
-  symbols are numbered from ``alphabet`` on;
+  symbols are numbered from ``alphabet`` on; ``lengths``: the tokens that each new symbol stands for;
 - ``symbols``: the sequence, as little-endian unsigned integers of ``width`` bytes.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import string
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -40,13 +41,19 @@ SLOT_BITS = 17
 CACHED_WORDS = 450_000
 _PUNCTUATION = string.punctuation.encode()
 
-SCHEMA = "part int, shard int, first_token long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, alphabet int, rules binary, width int, symbols binary"
+SCHEMA = "part int, shard int, first_token long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, alphabet int, rules binary, lengths binary, width int, symbols binary"
 _SHARD = pa.schema(
     [("part", pa.int32()), ("shard", pa.int32()), ("first_token", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64()))]
-    + [("alphabet", pa.int32()), ("rules", pa.binary()), ("width", pa.int32()), ("symbols", pa.binary())]
+    + [("alphabet", pa.int32()), ("rules", pa.binary()), ("lengths", pa.binary()), ("width", pa.int32()), ("symbols", pa.binary())]
 )
 
 
+def _only_letters(word: str) -> bool:
+    """Whether the word is made of letters alone also once the tokenizer has normalised it. A mark that this
+    splits off a letter would join the punctuation after it."""
+    return word.isalpha() and unicodedata.normalize("NFC", word).lower().isalpha()
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins text across white space, remembering the
     ids of words."""
@@ -63,7 +70,7 @@ class WordEncoder:
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
         words = text.split()
-        if missing := {word for word in words if word not in self.words}:
+        if missing := set(words).difference(self.words):
             if len(self.words) > CACHED_WORDS:
                 self.words, self.older, self.marks = {}, self.words, {b"": b""}
                 missing = set(words)
@@ -83,7 +90,7 @@ class WordEncoder:
             mark = plain[len(base) :]
             if mark not in self.marks:
                 self.marks[mark] = self._ids(mark.decode()).tobytes()
-            if base.isalpha() or base.decode("utf-8", "replace").isalpha():
+            if base.isalpha() or _only_letters(base.decode("utf-8", "replace")):
                 if base in self.words:
                     self.words[word] = self.words[base] + self.marks[mark]
                 else:
@@ -149,45 +156,46 @@ def compress(ids: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
     return symbols, np.concatenate(rules)
 
 
+def _lengths(rules: np.ndarray, alphabet: int) -> np.ndarray:
+    """How many tokens each rule's symbol stands for."""
+    lengths: list[int] = []
+    for a, b in (rules - alphabet).tolist():
+        lengths.append((lengths[a] if a >= 0 else 1) + (lengths[b] if b >= 0 else 1))
+    return np.array(lengths, "<u4")
+
+
 class Shard:
-    """A stored shard, decoded as far as it is asked for."""
+    """A stored shard. The stored lengths tell which symbols cover a token, so only those are expanded."""
 
     def __init__(self, row: dict) -> None:
         self.symbols = np.frombuffer(row["symbols"], f"<u{row['width']}").astype(np.int64)
         self.alphabet = row["alphabet"]
-        rules = np.frombuffer(row["rules"], "<u4").reshape(-1, 2).tolist()
-        expansions: list[np.ndarray] = []
-        for pair in rules:
-            expansions.append(np.concatenate([expansions[s - self.alphabet] if s >= self.alphabet else np.array([s], "<u4") for s in pair]))
-        self.lengths = np.array([len(e) for e in expansions], np.int64)
-        self.expanded = np.concatenate(expansions) if expansions else np.empty(0, "<u4")
-        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.rules = np.frombuffer(row["rules"], "<u4").reshape(-1, 2)
         rule = self.symbols - self.alphabet
         sizes = np.ones(len(rule), np.int64)
-        sizes[rule >= 0] = self.lengths[rule[rule >= 0]]
+        sizes[rule >= 0] = np.frombuffer(row["lengths"], "<u4")[rule[rule >= 0]]
         self.ends = np.cumsum(sizes)
 
     def tokens(self, start: int, stop: int) -> np.ndarray:
-        """The ids from position ``start`` up to ``stop``; only symbols that cover them are expanded."""
+        """The ids from position ``start`` up to ``stop``."""
         if stop <= start:
             return np.empty(0, "<u4")
         first, last = int(np.searchsorted(self.ends, start, "right")), int(np.searchsorted(self.ends, stop, "left")) + 1
-        symbols, ends = self.symbols[first:last], self.ends[first:last]
         before = int(self.ends[first - 1]) if first else 0
-        sizes = np.diff(ends, prepend=before)
-        new = symbols >= self.alphabet
-        ids = np.repeat(symbols, sizes).astype("<u4")
-        inside = np.repeat(new, sizes)
-        place = np.arange(len(ids)) - np.repeat(ends - sizes - before, sizes)
-        ids[inside] = self.expanded[np.repeat(self.starts[symbols[new] - self.alphabet], sizes[new]) + place[inside]]
-        return ids[start - before : stop - before]
+        ids = self.symbols[first:last]
+        while (new := ids >= self.alphabet).any():
+            pairs = self.rules[ids[new] - self.alphabet]
+            ids = np.repeat(ids, 1 + new)
+            at = np.flatnonzero(new) + np.arange(len(pairs))  # every pair before moves the next by one
+            ids[at], ids[at + 1] = pairs[:, 0], pairs[:, 1]
+        return ids[start - before : stop - before].astype("<u4")
 
 
 def _shard_row(part: int, shard: int, first: int, ids: list[bytes], docs: list[int | None], alphabet: int) -> pa.RecordBatch:
     data = np.frombuffer(b"".join(ids), "<u4")
     symbols, rules = compress(data, alphabet)
     width = 2 if alphabet + len(rules) <= 1 << 16 else 4
-    row = [part, shard, first, len(data), docs, [len(i) // 4 for i in ids], alphabet, rules.astype("<u4").tobytes(), width, symbols.astype(f"<u{width}").tobytes()]
+    row = [part, shard, first, len(data), docs, [len(i) // 4 for i in ids], alphabet, rules.astype("<u4").tobytes(), _lengths(rules, alphabet).tobytes(), width, symbols.astype(f"<u{width}").tobytes()]
     return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _SHARD.types, strict=True)], schema=_SHARD)
 
 

@@ -141,11 +141,11 @@ def test_compressed_ids_at_any_position():
     ids[500:900] = 7
     symbols, rules = token_file.compress(ids, 1000)
     assert len(symbols) < 0.8 * len(ids)
-    shard = token_file.Shard({"symbols": symbols.astype("<u4").tobytes(), "width": 4, "alphabet": 1000, "rules": rules.astype("<u4").tobytes()})
+    shard = token_file.Shard({"symbols": symbols.astype("<u4").tobytes(), "width": 4, "alphabet": 1000, "rules": rules.astype("<u4").tobytes(), "lengths": token_file._lengths(rules, 1000).tobytes()})
     assert all(np.array_equal(shard.tokens(i, i + n), ids[i : i + n]) for i in range(0, 19_000, 173) for n in (0, 1, 9, 700))
 
 
-ODD = ["It's <|endoftext|> x<|ENDOFTEXT|>y, don't.. (ok)!", " a  b ", "▁x ▁▁ \n\n\t<s>日本 é</s>", "½ﬁ\x00 ́x İ ΑΣ. \x85 　.", "\n", " "]
+ODD = ["It's <|endoftext|> x<|ENDOFTEXT|>y, don't.. (ok)!", " a  b ", "▁x ▁▁ \n\n\t<s>日本 é</s>", "½ﬁ\x00 ́x İ ΑΣ. \x85 　.", "\n", " ", "TARİHİ. GEZİ REHBERİ, क़. é! 'İ'"]
 
 
 def test_words_encode_as_whole_texts():
@@ -153,7 +153,10 @@ def test_words_encode_as_whole_texts():
     tokenizer = Tokenizer.from_file(file)
     with open(file, encoding="utf-8") as f:
         encoder = token_file.WordEncoder(f.read())
-    for text in ODD:
+    rng = np.random.default_rng(9)
+    letters = [*"abeistTSİıßΣςéॐक़漢.,'!?-\"<|> 0½ \n", "\u0301", "\u0307", "\u093c", "🙂"]
+    made_up_texts = ["".join(rng.choice(letters, rng.integers(1, 20))) for _ in range(4000)]
+    for text in ODD + made_up_texts:
         assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
