@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridcast.plans import ingest_files
 from tests import plain_parsers as ref
+from tests.tables import make_root
 
 
 def _deliveries(root):
@@ -145,3 +146,25 @@ def test_empty_first_cell_keeps_the_others(spark):
     lines = spark.createDataFrame([(",5,6",), ("",), ('"a,b",,"c""d"',), (",",)], "line string")
     found = [(r.cells, r.n) for r in lines.select(csv_cells(F.col("line")).alias("cells"), csv_cell_count(F.col("line")).alias("n")).collect()]
     assert found == [(["", "5", "6"], 3), ([""], 1), (["a,b", "", 'c"d'], 3), (["", ""], 2)]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    # Made-up deliveries with readings in the hour that Halifax clocks skip and in the one they repeat.
+    files = [
+        ("grid_csv", "datetime,load\n2024-03-10T06:30:00Z,500\n2024-11-03T04:30:00Z,510\n2024-11-03T02:30:00-03:00,520\n"),
+        ("interconnect", "DATE,NS\n2024-03-10 02:30:00,500\n2024-11-03 01:30:00,510\n"),
+        ("report_page", "<table><tr><td>Last Updated: 10-Mar-24 02:30:00</td></tr><tr><td>Net Load</td><td>1,000</td></tr></table>"),
+        ("station_csv", '"Station","X"\r\n\r\n"Date/Time (LST)","Temp (C)"\r\n"2024-03-10 02:30","1.5"\r\n'),
+    ]
+    landed = dt.datetime(2024, 12, 1)
+    root = make_root(spark, landed_files=[(i, feed, f"landing/{feed}/A/f{i}", landed, bytearray(body.encode())) for i, (feed, body) in enumerate(files)])
+    scans = (ingest_files.scan_load_csv, ingest_files.scan_interconnect_csv, ingest_files.scan_report_html, ingest_files.scan_weather_csv)
+    found = {}
+    try:
+        for zone in ("UTC", "America/Halifax"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            found[zone] = [_got(scan(spark, root).select(F.col("ts").cast("string")), ["ts"]) for scan in scans]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found["UTC"] == found["America/Halifax"]
+    assert found["UTC"][1:] == [[("2024-03-10 02:30:00",), ("2024-11-03 01:30:00",)], [("2024-03-10 02:30:00",)], [("2024-03-10 02:30:00",)]]
