@@ -37,5 +37,24 @@ def test_changed_rows_are_merged_and_flags_kept(spark, data_root):
     changed = store.refresh_fact_table(spark, root, base)
     merged = store.read_versioned(spark, base)
     assert changed.count() > 0 and changed.exceptAll(merged.select(changed.columns)).isEmpty()
+    assert merged.count() == merged.select("series_id", "ts").distinct().count()
     known = facts.select("series_id", "ts")
     assert merged.join(known, ["series_id", "ts"]).where("is_holiday").count() == known.count()
+
+
+def test_a_merge_rewrites_only_the_months_it_touches(spark):
+    base = run_dir(spark, "test_months")
+    rows = spark.range(120).select(F.lit("A").alias("series_id"), F.expr("timestamp_ntz'2024-01-01' + make_interval(0, 0, 0, int(id))").alias("ts"), F.col("id").cast("double").alias("load_mw"))
+    store.write_version(store.with_month(rows), base, ["ts_month"])
+
+    def replace(stored, fresh):
+        return stored.join(fresh, ["series_id", "ts"], "left_anti").unionByName(fresh)
+
+    for day, load in (("2024-02-03", -1.0), ("2024-04-01", -2.0), ("2024-02-04", -3.0), ("2024-07-01", -4.0)):
+        fresh = rows.where(F.col("ts") == F.lit(day).cast("timestamp_ntz")) if day < "2024-05" else rows.limit(1).withColumn("ts", F.lit(day).cast("timestamp_ntz"))
+        written = store.merge_months(fresh.withColumn("load_mw", F.lit(load)), base, replace)
+        assert [str(r[0]) for r in spark.read.parquet(written).select("ts_month").distinct().collect()] == [day[:7]]
+    got = {str(r.ts)[:10]: r.load_mw for r in store.read_versioned(spark, base).collect()}
+    wanted = {str(r.ts)[:10]: r.load_mw for r in rows.collect()} | {"2024-02-03": -1.0, "2024-04-01": -2.0, "2024-02-04": -3.0, "2024-07-01": -4.0}
+    assert got == wanted
+    assert store.read_versioned(spark, base, ["2024-07"]).count() == 1
