@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import LOAD_MAX_MW, LOAD_MIN_MW, priority
-from gridcast.operators.clean import WEATHER_MEASURES
+from gridcast.operators.clean import WEATHER_MEASURES, clean_weather
 from gridcast.operators.staging import first_per_key
+from gridcast.plans.staging import weather_readings
 from gridcast.sources.landed import parse_grid_csv, parse_interconnect_csv, parse_report_html, parse_weather_csv
 from gridcast.sources.tables import read_table
 
@@ -98,3 +99,16 @@ def ingest_weather_file_counts(spark: SparkSession, root: str, charset: str = "I
     kept = ingested_weather(spark, root, charset).groupBy("file_id").agg(F.count(F.lit(1)).alias("inserted"))
     j = parsed.join(kept, "file_id", "left").fillna(0, ["inserted"])
     return j.withColumn("skipped", F.col("parsed") - F.col("inserted"))
+
+
+def backfill_station_weather(spark: SparkSession, root: str, start: str = "2023-01-01", end: str = "2024-12-31", stored: DataFrame | None = None) -> DataFrame:
+    """Station hours of the landed files from ``start`` to the end of the day ``end`` that weather staging
+    lacks. ``stored`` holds the staged keys (those of all weather readings when not given); staged hours
+    never change. :func:`gridcast.plans.store.run_weather_backfill` appends the rows."""
+    first = F.lit(start).cast("date").cast("timestamp_ntz")
+    last = F.lit(end).cast("date").cast("timestamp_ntz") + F.expr("INTERVAL '23:59' HOUR TO MINUTE")
+    keys = ["station_id", "ts"]
+    if stored is None:
+        stored = clean_weather(weather_readings(spark, root)).select(*keys)
+    missing = scan_weather_csv(spark, root).where(F.col("ts").between(first, last)).join(stored.where(F.col("ts").between(first, last)).select(*keys), keys, "left_anti")
+    return missing.select(*keys, *WEATHER_MEASURES, F.lit("station_csv").alias("source"), F.localtimestamp().alias("inserted_at"))
