@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.storage import stored, table
+from gridcast.llm.storage import set_aside, stored, table
 
 #: A line is boilerplate if more than this share of its host's pages, and at least so many pages, have it.
 #: Sites rotate footers and advertisements, so one of many variants is on a small share of the pages.
-MOST_SHARE = 0.001
+MOST_SHARE = 0.005
 LEAST_PAGES = 3
+#: The pages of each host are dealt over so many groups.
+HOST_GROUPS = 32
 
 #: As in a browser, a comment or script that never ends hides the rest of the page.
 _HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|template)\b.*?(?:</\1\s*>|\z)"
@@ -38,23 +40,25 @@ def drop_site_lines(pages: DataFrame, most_share: float = MOST_SHARE, least_page
 
     A line counts once for each page that has it. Pages without a host form one group. Null lines
     count as none, and ``kept`` is then empty. Repeated rows are pages of their own, and other
-    columns stay (``_host`` and ``_lines`` are reserved). Lines are told apart by a 64-bit hash.
+    columns stay, but for one named ``kept``. Lines are told apart by a 64-bit hash.
 
-    One host may own most pages: counts are summed before they are shuffled, and what a page is
-    compared with is small, since a host can't have more boilerplate lines than its pages have
-    lines on average, divided by ``most_share``."""
-    host = F.coalesce("host", F.lit(""))
-    hashes = F.array_distinct(F.transform(F.coalesce("lines", F.array().cast("array<string>")), lambda x: F.xxhash64(x)))
-    marked = pages.select(host.alias("host"), hashes.alias("hashes"))
-    repeated = marked.select("host", F.explode("hashes").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
-    totals = marked.groupBy("host").agg(F.count("*").alias("pages"))
-    boilerplate = repeated.join(totals, "host").where(F.col("n") > most_share * F.col("pages")).groupBy("host").agg(F.collect_set("line").alias("_lines"))
-    joined = pages.withColumn("_host", host).join(boilerplate.withColumnRenamed("host", "_host"), "_host", "left")
-    lines = F.coalesce("lines", F.array().cast("array<string>"))
+    One host may own most pages: counts are summed before they are shuffled, and its pages meet its
+    boilerplate in many groups. The copy that each group gets is small, since a host can't have more
+    boilerplate lines than its pages have lines on average, divided by ``most_share``."""
+    pages, others = set_aside(pages.drop("kept"), ["host", "lines"])
+    # Maps can't be hashed; rows that differ in nothing else share a group.
+    part = F.pmod(F.xxhash64(*[c for c, kind in pages.dtypes if "map<" not in kind and "variant" not in kind]), F.lit(HOST_GROUPS)).alias("part")
+    site, lines = F.coalesce("host", F.lit("")).alias("site"), F.coalesce("lines", F.array().cast("array<string>"))
+    marked = pages.select(site, F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x))).alias("hashes"))
+    repeated = marked.select("site", F.explode("hashes").alias("line")).groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+    totals = marked.groupBy("site").agg(F.count("*").alias("pages"))
+    boilerplate = repeated.join(totals, "site").where(F.col("n") > most_share * F.col("pages")).groupBy("site").agg(F.collect_set("line").alias("repeated"))
+    copies = boilerplate.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_GROUPS - 1)).cast("array<long>")))
+    joined = pages.select("*", site, part).join(copies, ["site", "part"], "left")
     # The page's own boilerplate is looked up once, since a host may have thousands of such lines.
-    own = F.array_intersect(F.transform(lines, lambda x: F.xxhash64(x)), F.coalesce("_lines", F.array().cast("array<long>")))
-    kept = F.flatten(F.transform(F.array(own), lambda site: F.filter(lines, lambda x: ~F.array_contains(site, F.xxhash64(x)))))
-    return joined.withColumn("kept", kept).drop("_host", "_lines")
+    own = F.array_intersect(F.transform(lines, lambda x: F.xxhash64(x)), F.coalesce("repeated", F.array().cast("array<long>")))
+    kept = F.flatten(F.transform(F.array(own), lambda found: F.filter(lines, lambda x: ~F.array_contains(found, F.xxhash64(x)))))
+    return joined.select("host", "lines", *others, kept.alias("kept"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

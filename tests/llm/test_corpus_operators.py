@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -217,6 +219,19 @@ def test_rotated_footers_of_a_large_site_go(spark):
     assert len(kept) == 3001 and all(r.kept == (r.lines[:1] if r.lines[1] != "own" else r.lines) for r in kept)
 
 
+def test_site_lines_match_plain_counts(spark):
+    """A sentence on 3 of 2,900 pages stays, and every page keeps what a plain count says it should."""
+    rng = random.Random(5)
+    rows = [("big.example", [f"own {i}", f"advert {rng.randrange(400)}", f"footer {i % 60}", "same" if i in (7, 70, 700) else "x"], i, "a") for i in range(2900)]
+    rows += [(rng.choice(["s.example", None, ""]), rng.choice([None, [], ["a", "a", None], ["a", f"b{i % 5}", ""]]), i, "b") for i in range(60)]
+    found = boilerplate.drop_site_lines(spark.createDataFrame(rows, "host string, lines array<string>, site long, repeated string")).collect()
+    pages, counts = Counter(r[0] or "" for r in rows), Counter((r[0] or "", x) for r in rows for x in set(r[1] or []))
+    gone = {k for k, n in counts.items() if n >= 3 and n > 0.005 * pages[k[0]]}
+    expected = Counter((r[2], r[3], tuple(x for x in r[1] or [] if (r[0] or "", x) not in gone)) for r in rows)
+    assert Counter((r.site, r.repeated, tuple(r.kept)) for r in found) == expected
+    assert ("big.example", "same") not in gone and ("big.example", "footer 1") in gone
+
+
 def test_surrogates_keep_form_and_identity(spark):
     """The personal data below are made up."""
     found = ["ann.lee7@mail.example.com", "+1 (988) 555-2485", "4041894974608795", "42.144.35.254", "1eb9c654e721b4f812088970e66a6345cee33dd6", "Frau Maria Öz"]
