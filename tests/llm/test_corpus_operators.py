@@ -274,6 +274,37 @@ def test_later_mentions_and_national_phones(spark):
     assert rows[8].text == texts[8] and rows[8].n_replaced == 0
 
 
+def test_names_by_context_and_more_numbers(spark):
+    """The names, numbers and keys below are made up."""
+    texts = [
+        "Priya Patel met JOHN SMITH; later John Smith left, SMITH.",
+        "My name is Quill Adair. Adair lives here.",
+        "ask Quill Adair <q@x.example>",
+        "Mr Paul Will came. Will you come? Will said no.",
+        "Maria May is here. In May it rains.",
+        "john@example.com John@Example.com",
+        *(f"see {e}, now" for e in ("219-09-9999", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "2001:db8::ff00:42:8329", "sk_live_" + "4eC39HqLyjWDarjt")),
+        "std::abs a::b 12:30:45 DE88 3704 0044 0532 0130 00 and The Company said (so)",
+    ]
+    docs = spark.createDataFrame([(i, t, "old", 1.5) for i, t in enumerate(texts)], "found long, text string, names string, entity double")
+    result = surrogates.with_surrogates(docs, "key").orderBy("found").collect()
+    assert all((r.names, r.entity) == ("old", 1.5) for r in result)
+    new = [r.text for r in result]
+    first = re.fullmatch(r"(\w+) (\w+) met (\w+) (\w+); later (\w+) (\w+) left, \4\.", new[0])
+    assert first and first[1] != "Priya" and first[2] != "Patel" and first[3] == first[5].upper() != "JOHN" and first[4] == first[6].upper() != "SMITH"
+    assert re.fullmatch(r"My name is (?!Quill)\w+ (?!Adair)(\w+)\. \1 lives here\.", new[1]) and "Quill" not in new[2] and "Adair" not in new[2]
+    will = re.fullmatch(r"Mr \w+ (\w+) came\. Will you come\? \1 said no\.", new[3])
+    assert will and will[1] != "Will" and new[4].endswith("In May it rains.") and "Maria" not in new[4]
+    assert len(set(new[5].split())) == 1 and "john" not in new[5]
+    for old, text in zip(texts[6:11], new[6:11], strict=True):
+        assert text != old and re.sub(r"\w", "x", text) == re.sub(r"\w", "x", old)
+    assert new[7].startswith("see DE") and new[10].startswith("see sk_live_")
+    for text in new[7:9]:
+        account = text[4:-5].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    assert new[11] == texts[11]
+
+
 def test_endless_constructs_in_long_texts(spark):
     """Long runs of labels, and elements that never end, are read in one go."""
     texts = ["see x@" + "a." * 50_000 + "com", "x@" + "a." * 126 + "com", "a." * 50_000]
