@@ -63,7 +63,7 @@ _INTRODUCED = r"(?<=(?:[Mm]y name is|I am|I['’]m|[Nn]ame:|[Aa]uthor:|[Pp]atien
 _REACHED = r"(?= ?[<(][\p{L}\p{N}._%+-]{1,64}@)"
 _CAPITALS = rf"{_GIVEN.upper()}(?: \p{{Lu}}\.){{0,3}} \p{{Lu}}{{2,30}}(?:-\p{{Lu}}{{2,30}})?(?!\p{{L}})"
 #: A listed given name needs a surname, any other name a title or its place in the text. All repeats have bounds, as below.
-PERSON = rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_CAPITALS}|{_INTRODUCED}{_NAME} {_NAME}|{_NAME} {_NAME}{_REACHED})|(?<!\p{{L}})(?:(?:{_TITLE} ){{0,3}}{_GIVEN}(?:[ -]{_GIVEN}){{0,3}}(?: \p{{Lu}}\.){{0,3}} {_NAME}|(?:{_TITLE} ){{1,3}}(?:\p{{Lu}}\. ){{0,3}}{_NAME}(?:(?: \p{{Lu}}\.){{0,3}} {_NAME})?)"
+PERSON = rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_CAPITALS}|{_INTRODUCED}{_NAME} {_NAME}|{_NAME} {_NAME}{_REACHED}|(?:{_TITLE} ){{0,3}}{_GIVEN}(?:[ -]{_GIVEN}){{0,3}}(?: \p{{Lu}}\.){{0,3}} {_NAME}|(?:{_TITLE} ){{1,3}}(?:\p{{Lu}}\. ){{0,3}}{_NAME}(?:(?: \p{{Lu}}\.){{0,3}} {_NAME})?)"
 #: With an area code in brackets, in groups of three and four digits, or after a leading zero.
 _NATIONAL = r"(?:\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|(?:1[ .-])?\d{3}(?<mark>[ .-])\d{3}\k<mark>\d{4}|0\d(?:[ .-]\d{2}){4}|0\d{2,4}[ /-]\d{3,4}[ -]\d{3,5}|0\d{2,4}[ /-]\d{6,8})"
 
