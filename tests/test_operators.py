@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.sequence import over_chunks, with_position
+from gridcast.functions.sequence import over_chunks, over_series, with_position
 from gridcast.operators.fact import FACT_COLUMNS, upsert_fact
 from gridcast.operators.models import fit_linear, score_linear
 from gridcast.plans import actuals, fact, forecasts, incremental, profiles, quality, staging, zones
@@ -275,3 +275,20 @@ def test_allocation_without_forecasts_keeps_every_zone(spark):
     root = make_root(spark, zones=zs)
     rows = zones.allocate_zones(spark, root).collect()
     assert len(rows) == 3 and all(r.predicted_load_mw == 0.0 and r.actual_load_mw is None and r.residual_mw is None for r in rows)
+
+
+@pytest.mark.parametrize("chunk", [5, 40, 1000])
+def test_series_windows_equal_plain_windows_in_one_shuffle(spark, chunk):
+    rng = np.random.default_rng(2)
+    rows = [(s, T(2024, 1, 1) + dt.timedelta(hours=int(t)), float(rng.normal())) for s, n in (("A", 90), ("B", 7), ("C", 1)) for t in rng.choice(9000, size=n, replace=False)]
+    df = spark.createDataFrame(rows, "series_id string, ts timestamp_ntz, v double")
+
+    def columns(w):
+        return {"back": F.lag("v", 11).over(w), "ahead": F.lead("v", 9).over(w)}
+
+    got = over_series(df, ["series_id"], columns, before=11, after=9, chunk=chunk)
+    w = Window.partitionBy("series_id").orderBy("ts")
+    expected = df.withColumns({**columns(w), "_pos": F.row_number().over(w) - 1})
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan and plan.count("Join") == 1
