@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from gridcast.operators.clean import WEATHER_MEASURES
 from gridcast.plans.staging import CLEAN_LOAD_CTE, STAGE_WEATHER_SQL
 from gridcast.session import run_dir
 from gridcast.streaming.ingest import (
-    LOAD_STAGING_SCHEMA, WEATHER_STAGING_SCHEMA, stream_live_actuals, stream_load_to_staging, stream_table_feed, stream_weather_to_staging,
+    LOAD_STAGING_SCHEMA, WEATHER_KEYS, WEATHER_STAGING_SCHEMA, stream_live_actuals, stream_load_to_staging, stream_table_feed, stream_weather_to_staging,
 )
 
 FEED_SCHEMA = "series_id string, ts timestamp_ntz, load_mw double, kind string, batch_id long"
@@ -71,9 +72,10 @@ def reading_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return r.parquet(_stream_path(spark, path))
 
 
-def arrival_log(spark: SparkSession, table: str, log_path: str, files: int | None = None) -> bool:
-    """Write the readings of ``table`` to ``log_path`` in order of ``received_at``: each file holds later
-    arrivals than the one before, and equal arrival times share a file. A file stream takes files by
+def arrival_log(spark: SparkSession, table: str, log_path: str, files: int | None = None, together: Sequence[str] = ("series_id",)) -> bool:
+    """Write the readings of ``table`` to ``log_path`` in order of ``received_at``: no file holds earlier
+    arrivals than the one before. Readings that arrived at one time may be a bulk delivery and take many
+    files; those that are also equal in ``together`` share a file. A file stream takes files by
     their modification time, so that is set in the same order. A complete log from an earlier start is
     left as it is. Returns whether the store keeps the times; if not, the stream must take all
     files in one batch."""
@@ -81,7 +83,7 @@ def arrival_log(spark: SparkSession, table: str, log_path: str, files: int | Non
     fs = hadoop(log_path).getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(hadoop(f"{log_path}/_SUCCESS")):
         n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        spark.read.parquet(table).repartitionByRange(n, F.col("received_at").asc_nulls_last()).write.mode("overwrite").parquet(log_path)
+        spark.read.parquet(table).repartitionByRange(n, F.col("received_at").asc_nulls_last(), F.xxhash64(*together)).write.mode("overwrite").option("compression", "zstd").parquet(log_path)
     parts = sorted((f for f in fs.listStatus(hadoop(log_path)) if f.getPath().getName().startswith("part-")), key=lambda f: f.getPath().getName())
     times = [f.getModificationTime() for f in parts]
     if times == sorted(set(times)):
@@ -92,9 +94,9 @@ def arrival_log(spark: SparkSession, table: str, log_path: str, files: int | Non
     return [fs.getFileStatus(f.getPath()).getModificationTime() for f in parts] == [first + 1000 * i for i in range(len(parts))]
 
 
-def ordered_stream(spark: SparkSession, table: str, out: str, max_files_per_trigger: int = FILES_PER_BATCH, files: int | None = None) -> DataFrame:
+def ordered_stream(spark: SparkSession, table: str, out: str, max_files_per_trigger: int = FILES_PER_BATCH, files: int | None = None, together: Sequence[str] = ("series_id",)) -> DataFrame:
     """The readings of ``table`` as a stream in order of arrival, by way of a log under ``out``."""
-    keeps_times = arrival_log(spark, table, f"{out}/arrivals", files)
+    keeps_times = arrival_log(spark, table, f"{out}/arrivals", files, together)
     if not keeps_times:
         log.warning("the store at %s keeps no file times; all readings go into one batch", out)
     return reading_stream(spark, f"{out}/arrivals", max_files_per_trigger if keeps_times else None)
@@ -118,7 +120,8 @@ def stream_load_ingest(spark: SparkSession, root: str) -> DataFrame:
 def stream_weather_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Weather observations streamed into staging with insert-if-absent; the staged rows."""
     out = run_dir(spark, "stream_weather")
-    q = stream_weather_to_staging(ordered_stream(spark, f"{root}/weather_readings.parquet", out), f"{out}/stg_weather", f"{out}/_ckpt_weather")
+    source = ordered_stream(spark, f"{root}/weather_readings.parquet", out, together=WEATHER_KEYS)
+    q = stream_weather_to_staging(source, f"{out}/stg_weather", f"{out}/_ckpt_weather")
     q.awaitTermination()
     return spark.read.schema(WEATHER_STAGING_SCHEMA).parquet(f"{out}/stg_weather").select("station_id", "ts", *WEATHER_MEASURES, "source")
 
