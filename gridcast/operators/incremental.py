@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from gridcast.operators.staging import first_per_key
 
+#: Keys that a task compares at a time.
+TASK_ROWS = 1_000_000
+
 
 def window_bounds(as_of: str, start: str | None = None, end: str | None = None) -> tuple[Column, Column]:
     """(start, end) columns of a source's extraction window, evaluated against its watermark.
@@ -46,6 +49,12 @@ def stored_rows(clean: DataFrame, watermarks: DataFrame) -> DataFrame:
     return clean.join(wm, "source").filter(F.col("received_at") <= F.col("updated_at")).drop("updated_at")
 
 
+def in_small_tasks(df: DataFrame, keys: Sequence[str], rows: int, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``df`` dealt out by ``keys`` to as many tasks as its number of ``rows`` asks for, so that a task needs
+    no more memory when the table grows."""
+    return df.repartition(max(1, -(-rows // task_rows)), *keys)
+
+
 def stored_keys(clean: DataFrame, watermarks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of :func:`stored_rows`."""
     return stored_rows(clean, watermarks).select(*keys).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridcast.operators.clean import WEATHER_MEASURES
 from gridcast.operators.clean import clean_load as clean_load_rows
 from gridcast.operators.clean import clean_weather as clean_weather_rows
-from gridcast.operators.incremental import advance, candidates, choose_first, new_rows, stored_keys
+from gridcast.operators.incremental import advance, candidates, choose_first, in_small_tasks, new_rows, stored_rows
 from gridcast.operators.staging import load_preference, weather_preference
 from gridcast.plans.staging import CLEAN_LOAD_CTE, load_readings, weather_readings
 from gridcast.sources.tables import read_table
@@ -87,7 +87,7 @@ def load_batch(
     the readings that arrived before each source's last recorded update."""
     clean = clean_load_rows(readings)
     if stored is None:
-        stored = stored_keys(clean, wm, ["series_id", "ts"])
+        stored = in_small_tasks(stored_rows(clean, wm).select("series_id", "ts"), ["series_id", "ts"], readings.count())
     cand = candidates(clean, wm, as_of, start, end)
     choose = choose_first(["series_id", "ts"], load_preference(), ["load_mw", "source"])
     return new_rows(cand, stored, ["series_id", "ts"], choose)
@@ -121,7 +121,7 @@ def weather_batch(
     """The rows one daily weather run inserts (station hours that staging lacks)."""
     clean = clean_weather_rows(readings)
     if stored is None:
-        stored = stored_keys(clean, wm, ["station_id", "ts"])
+        stored = in_small_tasks(stored_rows(clean, wm).select("station_id", "ts"), ["station_id", "ts"], readings.count())
     cand = candidates(clean, wm, as_of, start, end)
     choose = choose_first(["station_id", "ts"], weather_preference(), [*WEATHER_MEASURES, "source"])
     return new_rows(cand, stored, ["station_id", "ts"], choose)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.sequence import over_chunks, over_series, with_position
 from gridcast.operators.fact import FACT_COLUMNS, upsert_fact
+from gridcast.operators.incremental import in_small_tasks
 from gridcast.operators.models import fit_linear, score_linear
 from gridcast.plans import actuals, fact, forecasts, incremental, profiles, quality, staging, zones
 from tests.tables import make_root, reading
@@ -292,3 +293,10 @@ def test_series_windows_equal_plain_windows_in_one_shuffle(spark, chunk):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "rightHint=(strategy=broadcast)" in plan and plan.count("Join") == 1
+
+
+@pytest.mark.parametrize("job", [incremental.incremental_load_ingest, incremental.advance_watermarks, incremental.incremental_weather_ingest])
+def test_staged_keys_are_compared_in_tasks_of_a_fixed_size(spark, job):
+    assert in_small_tasks(spark.range(10), ["id"], rows=10, task_rows=3).rdd.getNumPartitions() == 4
+    folder = make_root(spark, load_readings=[reading("S", T(2024, 12, 31, 3), 500.0)])
+    assert "REPARTITION_BY_NUM" in job(spark, folder)._jdf.queryExecution().executedPlan().toString()
