@@ -97,13 +97,15 @@ def over_series(
     counted: DataFrame | None = None,
     chunk: int = SERIES_ROWS,
     out: str = "_pos",
+    month_before: bool = False,
 ) -> DataFrame:
     """Row-frame window columns per group, and the 0-based position of each row as ``out``, in one
     shuffle of the rows.
 
     Rows per group and month are counted first; ``counted`` may name a cheaper table with the same keys
     and times. Whole months make up a chunk of about ``chunk`` rows, and the months that the frames
-    reach into (``before`` rows back, ``after`` ahead) are copied to it. Only the months of groups longer
+    reach into (``before`` rows back, ``after`` ahead) are copied to it; with ``month_before`` frames may
+    also reach 28 days back in time, whatever number of rows that is. Only the months of groups longer
     than a chunk are listed in a table that goes to every task. ``order`` must be unique within a group."""
     keys = list(keys)
     month = F.year(order[0]) * 12 + F.month(order[0])
@@ -118,6 +120,9 @@ def over_series(
     if before:
         months = months.withColumn("_high", F.max("_own").over(group.orderBy("_start").rangeBetween(0, before - 1)))
         high = F.coalesce(F.lead("_high").over(group.orderBy("_month")), high)
+    if month_before:
+        following = F.lead(F.struct("_month", "_own")).over(group.orderBy("_month"))
+        high = F.greatest(high, F.when(following["_month"] == F.col("_month") + 1, following["_own"]))
     months = months.select(*keys, "_month", "_start", "_own", F.sequence(low, high).alias("_chunks")).where(F.element_at("_chunks", -1) > 0)
 
     rows = df.withColumn("_month", month).join(F.broadcast(months), [*keys, "_month"], "left").drop("_month")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import calendar_parts, cdd_flag, hdd_flag, hour_floor, windchill
-from gridcast.functions.sequence import lag_rows
+from gridcast.functions.columns import HOUR_US, calendar_parts, cdd_flag, hdd_flag, hour_floor, microseconds, windchill
+from gridcast.functions.sequence import SERIES_ROWS, lag_rows, over_series
 from gridcast.operators.clean import WEATHER_MEASURES
 
 # Columns of the fact table in stored order.
@@ -33,13 +35,16 @@ def join_weather(staged: DataFrame, registry: DataFrame, weather: DataFrame, flo
     return load.join(w, ["station_id", "_wts"], "left").drop("_wts")
 
 
-def time_lags(df: DataFrame, keys: list[str], value: str, lags: dict[str, str]) -> DataFrame:
-    """Value of the same group exactly an interval earlier (equi-join on the shifted time)."""
-    out = df
-    for name, interval in lags.items():
-        shifted = df.select(*keys, (F.col("ts") + F.expr(f"INTERVAL {interval}")).alias("ts"), F.col(value).alias(name))
-        out = out.join(shifted, [*keys, "ts"], "left")
-    return out
+def time_lags(df: DataFrame, keys: list[str], value: str, lags: dict[str, int], chunk: int = SERIES_ROWS) -> DataFrame:
+    """Value of the same group exactly so many hours earlier, up to 28 days, NULL where there is no such
+    row. ``ts`` must be unique within a group; rows with a NULL key find nothing."""
+    known = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+
+    def columns(w: Window) -> dict[str, Column]:
+        timed = w.orderBy(microseconds("ts"))
+        return {name: F.when(known, F.max(value).over(timed.rangeBetween(-n * HOUR_US, -n * HOUR_US))) for name, n in lags.items()}
+
+    return over_series(df, keys, columns, month_before=True, chunk=chunk).drop("_pos")
 
 
 def fact_columns(df: DataFrame) -> DataFrame:

@@ -177,7 +177,7 @@ def load_lags(spark: SparkSession, root: str, modes: tuple[str, ...] = ("rows",
         rows = lag_rows(staged, ["series_id"], "load_mw", {"lag_24": 24, "lag_168": 168})
         parts.append(rows.select("series_id", "ts", F.lit("rows").alias("mode"), "load_mw", "lag_24", "lag_168"))
     if "time" in modes:
-        timed = time_lags(staged, ["series_id"], "load_mw", {"lag_24": "24 HOURS", "lag_168": "168 HOURS"})
+        timed = time_lags(staged, ["series_id"], "load_mw", {"lag_24": 24, "lag_168": 168})
         parts.append(timed.select("series_id", "ts", F.lit("time").alias("mode"), "load_mw", "lag_24", "lag_168"))
     out = parts[0]
     for p in parts[1:]:

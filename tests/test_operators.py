@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.sequence import over_chunks, over_series, with_position
-from gridcast.operators.fact import FACT_COLUMNS, upsert_fact
+from gridcast.operators.fact import FACT_COLUMNS, time_lags, upsert_fact
 from gridcast.operators.incremental import in_small_tasks
 from gridcast.operators.models import fit_linear, score_linear
 from gridcast.plans import actuals, fact, forecasts, incremental, profiles, quality, staging, zones
@@ -295,6 +295,18 @@ def test_series_windows_equal_plain_windows_in_one_shuffle(spark, chunk):
     assert "rightHint=(strategy=broadcast)" in plan and plan.count("Join") == 1
 
 
+@pytest.mark.parametrize("chunk", [5, 32768])
+def test_lags_in_hours_are_found_without_joins(spark, chunk):
+    rng = np.random.default_rng(3)
+    start = T(2024, 1, 20)
+    known = {(s, start + dt.timedelta(minutes=30 * int(t), microseconds=7)): float(v) for s in "AB" for v, t in enumerate(rng.choice(4000, size=900, replace=False))}
+    df = spark.createDataFrame([(s, t, v) for (s, t), v in known.items()], "series_id string, ts timestamp_ntz, v double")
+    got = time_lags(df, ["series_id"], "v", {"day": 24, "week": 168}, chunk)
+    assert {(r.series_id, r.ts): (r.day, r.week) for r in got.collect()} == {(s, t): tuple(known.get((s, t - dt.timedelta(hours=h))) for h in (24, 168)) for s, t in known}
+    assert got.count() == len(known)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1  # the months of long series
+
+
 @pytest.mark.parametrize("job", [incremental.incremental_load_ingest, incremental.advance_watermarks, incremental.incremental_weather_ingest])
 def test_staged_keys_are_compared_in_tasks_of_a_fixed_size(spark, job):
     assert in_small_tasks(spark.range(10), ["id"], rows=10, task_rows=3).rdd.getNumPartitions() == 4
