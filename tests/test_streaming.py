@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from gridcast.plans.streams import ordered_stream, reading_stream, run_load_stream
+from gridcast.plans.streams import ordered_stream, reading_stream, run_load_stream, stream_load_ingest
 from gridcast.session import run_dir
 from gridcast.streaming.ingest import emit_after_cursor, first_arrivals, stream_live_actuals, stream_load_to_staging
+from tests.tables import make_root, reading
 
 SCHEMA = "series_id string, ts timestamp_ntz, load_mw double, source string, file_path string, row_num int, received_at timestamp_ntz"
 
@@ -120,3 +122,12 @@ def test_many_files_in_any_order_give_the_batch_answer(spark):
     emitted, _ = emit_after_cursor(first_arrivals(table), None, "2024-12-01 00:00:00")
     rows_of = [sorted(tuple(r) for r in d.select("series_id", "ts", "load_mw").collect()) for d in (spark.read.parquet(f"{live}/feed"), emitted)]
     assert rows_of[0] == rows_of[1]
+
+
+@pytest.mark.parametrize("job", [stream_load_ingest])
+def test_a_first_batch_is_written_without_caching(spark, monkeypatch, job):
+    cached = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *_: cached.append(df.columns) or df)
+    folder = make_root(spark, load_readings=[reading("S", dt.datetime(2024, 12, 2, h), 500.0) for h in range(5)])
+    assert job(spark, folder).count() > 0
+    assert not cached
