@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.plans.streams import ordered_stream, reading_stream, run_load_stream, stream_load_ingest
+from gridcast.plans.streams import live_actuals_feed, ordered_stream, reading_stream, run_load_stream, stream_load_ingest
 from gridcast.session import run_dir
 from gridcast.streaming.ingest import emit_after_cursor, first_arrivals, stream_live_actuals, stream_load_to_staging
 from tests.tables import make_root, reading
@@ -124,7 +124,7 @@ def test_many_files_in_any_order_give_the_batch_answer(spark):
     assert rows_of[0] == rows_of[1]
 
 
-@pytest.mark.parametrize("job", [stream_load_ingest])
+@pytest.mark.parametrize("job", [stream_load_ingest, live_actuals_feed])
 def test_a_first_batch_is_written_without_caching(spark, monkeypatch, job):
     cached = []
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *_: cached.append(df.columns) or df)
