@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridcast.functions.columns import HOUR_US, calendar_parts, cdd_flag, hdd_flag, hour_floor, microseconds, windchill
 from gridcast.functions.sequence import SERIES_ROWS, lag_rows, over_series
 from gridcast.operators.clean import WEATHER_MEASURES
+from gridcast.operators.staging import by_day
 
 # Columns of the fact table in stored order.
 FACT_COLUMNS = (
@@ -22,17 +23,20 @@ FACT_COLUMNS = (
 FACT_KEPT_ON_CONFLICT = ("is_holiday", "commercial_area_pct", "industrial_area_pct")
 
 
-def join_weather(staged: DataFrame, registry: DataFrame, weather: DataFrame, floor_to_hour: bool = False) -> DataFrame:
+def join_weather(staged: DataFrame, registry: DataFrame, weather: DataFrame, floor_to_hour: bool = False, tasks: int | None = None) -> DataFrame:
     """Left-join each load row to its series' station and that station's weather at the same ts.
 
-    The registry grows with the number of series, so it is not hinted for broadcast; adaptive
-    execution broadcasts it at run time only when its measured size is small."""
+    Both sides are dealt out to ``tasks`` by station and day, so that a series' hours stay together, which
+    packs them closely; the time is compared with the few hours of that day. Weather that has its ``_day``
+    is dealt out alike already. The registry grows with the number of series, so it is not hinted for
+    broadcast; adaptive execution broadcasts it at run time only when its measured size is small."""
     stations = registry.select("series_id", "station_id")
-    load = staged.join(stations, "series_id", "left")
-    w = weather.select("station_id", F.col("ts").alias("_wts"), *WEATHER_MEASURES)
-    wts = hour_floor("ts") if floor_to_hour else F.col("ts")
-    load = load.withColumn("_wts", wts)
-    return load.join(w, ["station_id", "_wts"], "left").drop("_wts")
+    load = staged.join(stations, "series_id", "left").withColumn("_at", hour_floor("ts") if floor_to_hour else F.col("ts"))
+    dealt = weather if "_day" in weather.columns else by_day(weather, "station_id", tasks)
+    w = dealt.select(F.col("station_id").alias("_station"), F.col("_day").alias("_wday"), F.col("ts").alias("_wts"), *WEATHER_MEASURES)
+    same_day = (F.col("station_id") == F.col("_station")) & (F.col("_day") == F.col("_wday"))
+    joined = by_day(load, "station_id", tasks, "_at").join(w, same_day & F.col("_at").between(F.col("_wts"), F.col("_wts")), "left")
+    return joined.drop("_at", "_day", "_station", "_wday", "_wts")
 
 
 def time_lags(df: DataFrame, keys: list[str], value: str, lags: dict[str, int], chunk: int = SERIES_ROWS) -> DataFrame:
@@ -64,7 +68,7 @@ def fact_columns(df: DataFrame) -> DataFrame:
     ).select(*FACT_COLUMNS)
 
 
-def build_fact(staged: DataFrame, registry: DataFrame, weather: DataFrame, lags: bool = True) -> DataFrame:
+def build_fact(staged: DataFrame, registry: DataFrame, weather: DataFrame, lags: bool = True, tasks: int | None = None) -> DataFrame:
     """Fact rows for every staged key, lags counted in rows of the series.
 
     With ``lags=False`` the two lag columns are left NULL and the positional pass they need is
@@ -74,7 +78,7 @@ def build_fact(staged: DataFrame, registry: DataFrame, weather: DataFrame, lags:
         load = lag_rows(load, ["series_id"], "load_mw", {"lag_24": 24, "lag_168": 168}).drop("_pos")
     else:
         load = load.withColumns({"lag_24": F.lit(None).cast("double"), "lag_168": F.lit(None).cast("double")})
-    return fact_columns(join_weather(load, registry, weather))
+    return fact_columns(join_weather(load, registry, weather, tasks=tasks))
 
 
 def upsert_fact(stored: DataFrame, fresh: DataFrame) -> DataFrame:

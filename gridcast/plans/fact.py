@@ -10,7 +10,8 @@ from gridcast.functions.columns import HORIZONS
 from gridcast.functions.sequence import lag_rows, over_series
 from gridcast.operators.fact import build_fact, join_weather, time_lags
 from gridcast.operators.features import IMPUTED_COLUMNS, explode_horizons, feature_rows, horizon_columns, impute, with_horizons, with_rolling
-from gridcast.plans.staging import STAGED_LOAD_CTE, STAGED_WEATHER_CTE, staged_load, staged_weather, stored_load
+from gridcast.operators.staging import tasks_for
+from gridcast.plans.staging import STAGED_LOAD_CTE, STAGED_WEATHER_CTE, load_readings, staged_load, stored_load, weather_by_day
 from gridcast.sources.tables import read_table
 
 #: Columns of the imputed fact rows that model features are made of.
@@ -153,13 +154,15 @@ def registry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_with_weather(spark: SparkSession, root: str, floor_to_hour: bool = False) -> DataFrame:
-    return join_weather(staged_load(spark, root).select("series_id", "ts", "load_mw"), registry(spark, root), staged_weather(spark, root), floor_to_hour)
+    tasks = tasks_for(load_readings(spark, root).count())
+    return join_weather(staged_load(spark, root).select("series_id", "ts", "load_mw"), registry(spark, root), weather_by_day(spark, root, tasks), floor_to_hour, tasks)
 
 
 def fact_table(spark: SparkSession, root: str, lags: bool = True) -> DataFrame:
     """The fact rows of every staged key (see ``gridcast.operators.fact.build_fact``)."""
     staged = stored_load(spark, root) if lags else staged_load(spark, root)
-    return build_fact(staged, registry(spark, root), staged_weather(spark, root), lags)
+    tasks = tasks_for(load_readings(spark, root).count())
+    return build_fact(staged, registry(spark, root), weather_by_day(spark, root, tasks), lags, tasks)
 
 
 def join_load_weather(spark: SparkSession, root: str, floor_to_hour: bool = False) -> DataFrame:
@@ -227,7 +230,8 @@ def horizon_targets(spark: SparkSession, root: str) -> DataFrame:
 
 def imputed_rows(spark: SparkSession, root: str, staged: DataFrame) -> DataFrame:
     """Imputed fact rows of ``staged`` load, without its lags."""
-    return impute(build_fact(staged, registry(spark, root), staged_weather(spark, root), lags=False))
+    tasks = tasks_for(staged.count())
+    return impute(build_fact(staged, registry(spark, root), weather_by_day(spark, root, tasks), lags=False, tasks=tasks))
 
 
 def horizon_rows(spark: SparkSession, root: str, rolling: bool = True) -> DataFrame:

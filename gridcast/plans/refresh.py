@@ -13,7 +13,7 @@ from gridcast.functions.sequence import lag_rows
 from gridcast.operators.clean import WEATHER_MEASURES, clean_load, clean_weather
 from gridcast.operators.fact import FACT_COLUMNS, FACT_KEPT_ON_CONFLICT, fact_columns, join_weather
 from gridcast.operators.incremental import earliest_start, stored_rows
-from gridcast.operators.staging import stage_load, stage_weather
+from gridcast.operators.staging import stage_load, stage_weather, tasks_for
 from gridcast.plans.fact import FACT_RULE_CTE, registry
 from gridcast.plans.incremental import INCREMENTAL_LOAD_INGEST_SQL, INCREMENTAL_WEATHER_INGEST_SQL, LOAD_AS_OF, WEATHER_AS_OF, load_batch, watermarks, weather_batch
 from gridcast.plans.staging import STAGED_LOAD_CTE, STAGED_WEATHER_CTE, load_readings, weather_readings
@@ -72,7 +72,8 @@ def daily_fact_refresh(spark: SparkSession, root: str, load_as_of: str = LOAD_AS
     low = start - F.expr(f"INTERVAL {LOOKBACK_DAYS} DAYS")
     readings, observations = load_readings(spark, root), weather_readings(spark, root).where(F.col("ts") >= start)
 
-    recent = stored_once(stage_load(stored_rows(clean_load(readings.where(F.col("ts") >= low)), wm)), "stored-load")
+    since = readings.where(F.col("ts") >= low)
+    recent = stored_once(stage_load(stored_rows(clean_load(since), wm), tasks=tasks_for(since.count())), "stored-load")
     inserted = stored_once(load_batch(readings.where(F.col("ts") >= start), wm, load_as_of, recent.select("series_id", "ts")), "inserted-load")
     weather = stored_once(stage_weather(stored_rows(clean_weather(observations), wm)), "stored-weather")
     new_weather = stored_once(weather_batch(observations, wm, weather_as_of, weather.select("station_id", "ts")), "inserted-weather")

@@ -11,9 +11,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.sequence import over_chunks, over_series, with_position
-from gridcast.operators.fact import FACT_COLUMNS, time_lags, upsert_fact
+from gridcast.operators.fact import FACT_COLUMNS, join_weather, time_lags, upsert_fact
 from gridcast.operators.incremental import in_small_tasks
 from gridcast.operators.models import fit_linear, score_linear
+from gridcast.operators.staging import stage_weather
 from gridcast.plans import actuals, fact, forecasts, incremental, profiles, quality, staging, zones
 from tests.tables import make_root, reading
 
@@ -312,3 +313,23 @@ def test_staged_keys_are_compared_in_tasks_of_a_fixed_size(spark, job):
     assert in_small_tasks(spark.range(10), ["id"], rows=10, task_rows=3).rdd.getNumPartitions() == 4
     folder = make_root(spark, load_readings=[reading("S", T(2024, 12, 31, 3), 500.0)])
     assert "REPARTITION_BY_NUM" in job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [staging.seed_history, staging.stage_weather])
+def test_readings_are_dealt_out_before_they_are_sorted(spark, job):
+    t = T(2024, 1, 1, 5)
+    folder = make_root(spark, load_readings=[reading("S", t, 500.0)], weather_readings=[("W", t, 1.0, 2.0, 0.0, 50.0, "station_csv", t)])
+    plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan.partition("Exchange")[0] and "Sort" not in plan.partition("Exchange")[2]
+
+
+def test_weather_joins_load_in_one_shuffle_of_each(spark):
+    ts = hours(T(2024, 1, 1, 20), 9)
+    load = spark.createDataFrame([(s, t, 500.0) for s in ("A", "B", "C") for t in ts], "series_id string, ts timestamp_ntz, load_mw double")
+    series = spark.createDataFrame([("A", "V"), ("B", "W"), ("C", None)], "series_id string, station_id string")
+    seen = [(w, t, float(i), 1.0, 0.0, 50.0, "station_csv", t) for w in ("V", "W") for i, t in enumerate(ts) if i != 4]
+    seen = spark.createDataFrame(seen, "station_id string, ts timestamp_ntz, temp_c double, windspeed_kmh double, precip_mm double, humidity_pct double, source string, received_at timestamp_ntz")
+    got = join_weather(load, series, stage_weather(seen, tasks=5, keep_day=True), tasks=5)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(station_id") == 2
+    assert {(r.series_id, r.ts): r.temp_c for r in got.collect()} == {(s, t): None if s == "C" or i == 4 else float(i) for s in "ABC" for i, t in enumerate(ts)}
+    assert got.count() == len(ts) * 3
