@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.sequence import over_chunks, over_series, with_position
-from gridcast.operators.fact import FACT_COLUMNS, join_weather, time_lags, upsert_fact
+from gridcast.operators.fact import FACT_COLUMNS, fact_columns, join_weather, time_lags, upsert_fact
 from gridcast.operators.incremental import in_small_tasks
 from gridcast.operators.models import fit_linear, score_linear
 from gridcast.operators.staging import stage_weather
@@ -333,3 +333,13 @@ def test_weather_joins_load_in_one_shuffle_of_each(spark):
     assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(station_id") == 2
     assert {(r.series_id, r.ts): r.temp_c for r in got.collect()} == {(s, t): None if s == "C" or i == 4 else float(i) for s in "ABC" for i, t in enumerate(ts)}
     assert got.count() == len(ts) * 3
+
+
+def test_upsert_computes_terms_of_measured_rows_after_the_join(spark):
+    t = hours(T(2024, 1, 6, 23), 3)
+    measured = "series_id string, ts timestamp_ntz, load_mw double, temp_c double, windspeed_kmh double, precip_mm double, humidity_pct double, lag_24 double, lag_168 double"
+    stored = fact_columns(spark.createDataFrame([("S", x, 400.0, 30.0, 5.0, 0.0, 50.0, 1.0, 2.0) for x in t[:2]], measured)).withColumn("is_holiday", F.lit(True))
+    fresh = spark.createDataFrame([("S", t[1], 500.0, None, 5.0, 0.0, 50.0, None, None), ("S", t[2], 600.0, 10.0, None, 0.0, 50.0, 3.0, 4.0)], measured)
+    got = upsert_fact(stored, fresh)
+    assert sorted(got.collect()) == sorted(upsert_fact(stored, fact_columns(fresh)).collect())
+    assert {r.ts: (r.temp_squared, r.windchill, r.is_holiday) for r in got.collect()} == {t[0]: (900.0, 150.0, True), t[1]: (None, None, True), t[2]: (100.0, 10.0, False)}
