@@ -87,6 +87,28 @@ def over_chunks(
     return exploded.withColumns(new_cols).filter(F.col("_home")).drop("_chunk", "_home")
 
 
+def month_chunks(months: DataFrame, keys: Sequence[str], chunk: int, before: int = 0, after: int = 0, month_before: bool = False) -> DataFrame:
+    """For :func:`over_series`: the chunk that owns each month, as ``_own``, and all that need its rows, as
+    ``_chunks``, from the rows ``_n`` of each group and ``_month``. Months that only the first chunk needs
+    are left out. Chunks are numbered without gaps, however many rows a month has, so that a month is
+    copied only to chunks that own another."""
+    group = Window.partitionBy(*keys)
+    months = months.withColumn("_end", F.sum("_n").over(group.orderBy("_month").rowsBetween(Window.unboundedPreceding, 0)))
+    months = months.withColumn("_start", F.col("_end") - F.col("_n"))
+    months = months.withColumn("_own", F.dense_rank().over(group.orderBy(F.floor(F.col("_start") / chunk))).cast("long") - 1)
+    low = high = F.col("_own")
+    if after:  # the months before look ahead into this one
+        months = months.withColumn("_low", F.min("_own").over(group.orderBy("_end").rangeBetween(1 - after, 0)))
+        low = F.coalesce(F.lag("_low").over(group.orderBy("_month")), low)
+    if before:
+        months = months.withColumn("_high", F.max("_own").over(group.orderBy("_start").rangeBetween(0, before - 1)))
+        high = F.coalesce(F.lead("_high").over(group.orderBy("_month")), high)
+    if month_before:
+        following = F.lead(F.struct("_month", "_own")).over(group.orderBy("_month"))
+        high = F.greatest(high, F.when(following["_month"] == F.col("_month") + 1, following["_own"]))
+    return months.select(*keys, "_month", "_start", "_own", F.sequence(low, high).alias("_chunks")).where(F.element_at("_chunks", -1) > 0)
+
+
 def over_series(
     df: DataFrame,
     keys: Sequence[str],
@@ -110,20 +132,7 @@ def over_series(
     keys = list(keys)
     month = F.year(order[0]) * 12 + F.month(order[0])
     months = (df if counted is None else counted).groupBy(*keys, month.alias("_month")).agg(F.count("*").alias("_n"))
-    group = Window.partitionBy(*keys)
-    months = months.withColumn("_end", F.sum("_n").over(group.orderBy("_month").rowsBetween(Window.unboundedPreceding, 0)))
-    months = months.withColumn("_start", F.col("_end") - F.col("_n")).withColumn("_own", F.floor(F.col("_start") / chunk))
-    low = high = F.col("_own")
-    if after:  # the months before look ahead into this one
-        months = months.withColumn("_low", F.min("_own").over(group.orderBy("_end").rangeBetween(1 - after, 0)))
-        low = F.coalesce(F.lag("_low").over(group.orderBy("_month")), low)
-    if before:
-        months = months.withColumn("_high", F.max("_own").over(group.orderBy("_start").rangeBetween(0, before - 1)))
-        high = F.coalesce(F.lead("_high").over(group.orderBy("_month")), high)
-    if month_before:
-        following = F.lead(F.struct("_month", "_own")).over(group.orderBy("_month"))
-        high = F.greatest(high, F.when(following["_month"] == F.col("_month") + 1, following["_own"]))
-    months = months.select(*keys, "_month", "_start", "_own", F.sequence(low, high).alias("_chunks")).where(F.element_at("_chunks", -1) > 0)
+    months = month_chunks(months, keys, chunk, before, after, month_before)
 
     rows = df.withColumn("_month", month).join(F.broadcast(months), [*keys, "_month"], "left").drop("_month")
     rows = rows.withColumn("_chunk", F.explode(F.coalesce("_chunks", F.array(F.lit(0).cast("long"))))).drop("_chunks")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.sequence import over_chunks, over_series, with_position
+from gridcast.functions.sequence import month_chunks, over_chunks, over_series, with_position
 from gridcast.operators.fact import FACT_COLUMNS, fact_columns, join_weather, time_lags, upsert_fact
 from gridcast.operators.incremental import in_small_tasks
 from gridcast.operators.models import fit_linear, score_linear
@@ -343,3 +343,9 @@ def test_upsert_computes_terms_of_measured_rows_after_the_join(spark):
     got = upsert_fact(stored, fresh)
     assert sorted(got.collect()) == sorted(upsert_fact(stored, fact_columns(fresh)).collect())
     assert {r.ts: (r.temp_squared, r.windchill, r.is_holiday) for r in got.collect()} == {t[0]: (900.0, 150.0, True), t[1]: (None, None, True), t[2]: (100.0, 10.0, False)}
+
+
+def test_months_longer_than_a_chunk_are_copied_only_to_their_neighbours(spark):
+    months = spark.createDataFrame([("S", m, 1000) for m in range(6)], "series_id string, _month int, _n long")
+    got = {r["_month"]: (r["_own"], r["_chunks"]) for r in month_chunks(months, ["series_id"], chunk=10, before=7, after=7).collect()}
+    assert got == {m: (m, [c for c in (m - 1, m, m + 1) if 0 <= c < 6]) for m in range(6)}
