@@ -349,3 +349,15 @@ def test_months_longer_than_a_chunk_are_copied_only_to_their_neighbours(spark):
     months = spark.createDataFrame([("S", m, 1000) for m in range(6)], "series_id string, _month int, _n long")
     got = {r["_month"]: (r["_own"], r["_chunks"]) for r in month_chunks(months, ["series_id"], chunk=10, before=7, after=7).collect()}
     assert got == {m: (m, [c for c in (m - 1, m, m + 1) if 0 <= c < 6]) for m in range(6)}
+
+
+def test_windows_over_stored_rows_need_no_shuffle(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([(s, start + dt.timedelta(hours=h), float(h)) for s, n in (("long", 3000), ("short", 40)) for h in range(n)], "series_id string, ts timestamp_ntz, load_mw double")
+
+    def found(**tasks):
+        return over_series(rows, ["series_id"], lambda w: {"ago": F.lag("load_mw", 30).over(w), "ahead": F.lead("load_mw", 30).over(w)}, before=30, after=30, chunk=1000, **tasks)
+
+    stored = found(tasks=3)
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, found().collect()), key=str)
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
