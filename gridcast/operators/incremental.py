@@ -55,6 +55,15 @@ def in_small_tasks(df: DataFrame, keys: Sequence[str], rows: int, task_rows: int
     return df.repartition(max(1, -(-rows // task_rows)), *keys)
 
 
+def met_keys(stored: DataFrame, cand: DataFrame, keys: Sequence[str], rows: int, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Those of ``stored``, which has up to ``rows`` rows, that have a key of ``cand``. Few candidate keys go to
+    every task, so that the stored ones are not sorted or shuffled at all; many are dealt out with them."""
+    wanted = cand.select(*keys).distinct()
+    if cand.count() <= task_rows:
+        return stored.select(*keys).join(F.broadcast(wanted), list(keys), "left_semi")
+    return in_small_tasks(stored.select(*keys), keys, rows, task_rows).join(wanted, list(keys), "left_semi")
+
+
 def stored_keys(clean: DataFrame, watermarks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of :func:`stored_rows`."""
     return stored_rows(clean, watermarks).select(*keys).distinct()

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from gridcast.operators.clean import WEATHER_MEASURES
 from gridcast.operators.clean import clean_load as clean_load_rows
 from gridcast.operators.clean import clean_weather as clean_weather_rows
-from gridcast.operators.incremental import advance, candidates, choose_first, in_small_tasks, new_rows, stored_rows
+from gridcast.operators.incremental import advance, candidates, choose_first, met_keys, new_rows, stored_rows
 from gridcast.operators.staging import load_preference, weather_preference
 from gridcast.plans.staging import CLEAN_LOAD_CTE, load_readings, weather_readings
+from gridcast.session import stored_once
 from gridcast.sources.tables import read_table
 
 LOAD_AS_OF = "2025-01-01 06:00:00"
@@ -86,9 +87,10 @@ def load_batch(
     ``stored`` holds the (series_id, ts) keys already staged; without it they are derived from
     the readings that arrived before each source's last recorded update."""
     clean = clean_load_rows(readings)
-    if stored is None:
-        stored = in_small_tasks(stored_rows(clean, wm).select("series_id", "ts"), ["series_id", "ts"], readings.count())
     cand = candidates(clean, wm, as_of, start, end)
+    if stored is None:
+        cand = stored_once(cand, "load-candidates")
+        stored = met_keys(stored_rows(clean, wm), cand, ["series_id", "ts"], readings.count())
     choose = choose_first(["series_id", "ts"], load_preference(), ["load_mw", "source"])
     return new_rows(cand, stored, ["series_id", "ts"], choose)
 
@@ -120,9 +122,10 @@ def weather_batch(
 ) -> DataFrame:
     """The rows one daily weather run inserts (station hours that staging lacks)."""
     clean = clean_weather_rows(readings)
-    if stored is None:
-        stored = in_small_tasks(stored_rows(clean, wm).select("station_id", "ts"), ["station_id", "ts"], readings.count())
     cand = candidates(clean, wm, as_of, start, end)
+    if stored is None:
+        cand = stored_once(cand, "weather-candidates")
+        stored = met_keys(stored_rows(clean, wm), cand, ["station_id", "ts"], readings.count())
     choose = choose_first(["station_id", "ts"], weather_preference(), [*WEATHER_MEASURES, "source"])
     return new_rows(cand, stored, ["station_id", "ts"], choose)
 

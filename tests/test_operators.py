@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.sequence import month_chunks, over_chunks, over_series, with_position
 from gridcast.operators.fact import FACT_COLUMNS, fact_columns, join_weather, time_lags, upsert_fact
-from gridcast.operators.incremental import in_small_tasks
+from gridcast.operators.incremental import in_small_tasks, met_keys
 from gridcast.operators.models import fit_linear, score_linear
 from gridcast.operators.staging import stage_weather
 from gridcast.plans import actuals, fact, forecasts, incremental, profiles, quality, staging, zones
@@ -361,3 +361,12 @@ def test_windows_over_stored_rows_need_no_shuffle(spark):
     stored = found(tasks=3)
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, found().collect()), key=str)
     assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_keys_are_not_shuffled_to_a_few_new_ones(spark):
+    stored = spark.range(3000).selectExpr("concat('S', id % 7) AS series_id", "id DIV 7 AS ts", "id AS more")
+    cand = spark.createDataFrame([("S1", 5), ("S1", 5), ("S2", 9), ("S9", 9)], "series_id string, ts long")
+    few, many = (met_keys(stored, cand, ["series_id", "ts"], 3000, task_rows=n) for n in (1000, 3))
+    assert sorted(map(tuple, few.collect())) == sorted(map(tuple, many.collect())) == [("S1", 5), ("S2", 9)]
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
