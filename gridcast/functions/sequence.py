@@ -91,17 +91,19 @@ def month_chunks(months: DataFrame, keys: Sequence[str], chunk: int, before: int
     """For :func:`over_series`: the chunk that owns each month, as ``_own``, and all that need its rows, as
     ``_chunks``, from the rows ``_n`` of each group and ``_month``. Months that only the first chunk needs
     are left out. Chunks are numbered without gaps, however many rows a month has, so that a month is
-    copied only to chunks that own another."""
+    copied only to chunks that own another. With ``_reached``, ``before`` counts these rows of a month only."""
     group = Window.partitionBy(*keys)
     months = months.withColumn("_end", F.sum("_n").over(group.orderBy("_month").rowsBetween(Window.unboundedPreceding, 0)))
     months = months.withColumn("_start", F.col("_end") - F.col("_n"))
     months = months.withColumn("_own", F.dense_rank().over(group.orderBy(F.floor(F.col("_start") / chunk))).cast("long") - 1)
+    reached = F.col("_reached" if "_reached" in months.columns else "_n")
+    months = months.withColumn("_from", F.sum(reached).over(group.orderBy("_month").rowsBetween(Window.unboundedPreceding, 0)) - reached)
     low = high = F.col("_own")
     if after:  # the months before look ahead into this one
         months = months.withColumn("_low", F.min("_own").over(group.orderBy("_end").rangeBetween(1 - after, 0)))
         low = F.coalesce(F.lag("_low").over(group.orderBy("_month")), low)
     if before:
-        months = months.withColumn("_high", F.max("_own").over(group.orderBy("_start").rangeBetween(0, before - 1)))
+        months = months.withColumn("_high", F.max("_own").over(group.orderBy("_from").rangeBetween(0, before - 1)))
         high = F.coalesce(F.lead("_high").over(group.orderBy("_month")), high)
     if month_before:
         following = F.lead(F.struct("_month", "_own")).over(group.orderBy("_month"))
@@ -121,6 +123,7 @@ def over_series(
     out: str = "_pos",
     month_before: bool = False,
     tasks: int | None = None,
+    reached: Column | None = None,
 ) -> DataFrame:
     """Row-frame window columns per group, and the 0-based position of each row as ``out``, in one
     shuffle of the rows.
@@ -131,11 +134,12 @@ def over_series(
     also reach 28 days back in time, whatever number of rows that is. Only the months of groups longer
     than a chunk are listed in a table that goes to every task. ``order`` must be unique within a group.
 
+    ``before`` counts only rows where ``reached``, if given, is true, for frames that skip the others.
     For a result that is read more than once, ``tasks`` stores the rows as they are dealt out to so many
     tasks. The new columns, which take far more room than the rows, are then made at each reading."""
     keys = list(keys)
     month = F.year(order[0]) * 12 + F.month(order[0])
-    months = (df if counted is None else counted).groupBy(*keys, month.alias("_month")).agg(F.count("*").alias("_n"))
+    months = (df if counted is None else counted).groupBy(*keys, month.alias("_month")).agg(F.count("*").alias("_n"), *([] if reached is None else [F.count_if(reached).alias("_reached")]))
     months = month_chunks(months, keys, chunk, before, after, month_before)
 
     rows = df.withColumn("_month", month).join(F.broadcast(months), [*keys, "_month"], "left").drop("_month")

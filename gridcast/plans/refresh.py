@@ -6,10 +6,10 @@ earliest extraction window on, and some weeks before it for the lags."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.sequence import lag_rows
+from gridcast.functions.sequence import SERIES_ROWS, over_series
 from gridcast.operators.clean import WEATHER_MEASURES, clean_load, clean_weather
 from gridcast.operators.fact import FACT_COLUMNS, FACT_KEPT_ON_CONFLICT, fact_columns, join_weather
 from gridcast.operators.incremental import earliest_start, stored_rows
@@ -44,7 +44,7 @@ def first_changes(inserted: DataFrame, new_weather: DataFrame, series: DataFrame
     return inserted.select("series_id", "ts").union(reached).groupBy("series_id").agg(F.min("ts").alias("_first"))
 
 
-def changed_facts(stored: DataFrame, inserted: DataFrame, weather: DataFrame, new_weather: DataFrame, series: DataFrame) -> DataFrame:
+def changed_facts(stored: DataFrame, inserted: DataFrame, weather: DataFrame, new_weather: DataFrame, series: DataFrame, chunk: int = SERIES_ROWS) -> DataFrame:
     """The fact rows that differ once ``inserted`` load (``series_id, ts, load_mw``) and ``new_weather`` join
     the stored ones, with their new values. Of a series that new readings reach, ``stored`` must hold all
     rows from the first such reading on and as many before it as the longest lag counts."""
@@ -52,9 +52,14 @@ def changed_facts(stored: DataFrame, inserted: DataFrame, weather: DataFrame, ne
     load = ["series_id", "ts", "load_mw"]
     kept = stored.select(*load).join(first, "series_id")
     added = inserted.select(*load).join(first, "series_id")
-    after = lag_rows(kept.withColumn("_new", F.lit(False)).unionByName(added.withColumn("_new", F.lit(True))), ["series_id"], "load_mw", LAGS)
-    before = lag_rows(kept, ["series_id"], "load_mw", {f"_{name}": n for name, n in LAGS.items()})
-    rows = after.where("ts >= _first").join(before.where("ts >= _first").select("series_id", "ts", *[f"_{name}" for name in LAGS]), ["series_id", "ts"], "left")
+    both = kept.withColumn("_new", F.lit(False)).unionByName(added.withColumn("_new", F.lit(True)))
+
+    def lags(w: Window) -> dict[str, Column]:
+        """The lags after the new rows came and, as ``_lag_24`` and so on, before, when only stored rows counted."""
+        before = {f"_{name}": F.expr(f"lag(IF(_new, NULL, load_mw), {n}) IGNORE NULLS").over(w) for name, n in LAGS.items()}
+        return {**{name: F.lag("load_mw", n).over(w) for name, n in LAGS.items()}, **before}
+
+    rows = over_series(both, ["series_id"], lags, before=max(LAGS.values()), reached=~F.col("_new"), chunk=chunk).where("ts >= _first").drop("_pos")
     fresh = new_weather.where(F.coalesce(*WEATHER_MEASURES).isNotNull()).select("station_id", "ts", F.lit(True).alias("_fresh"))
     joined = join_weather(rows, series, weather.select("station_id", "ts", *WEATHER_MEASURES).unionByName(new_weather.select("station_id", "ts", *WEATHER_MEASURES)))
     joined = joined.join(fresh, ["station_id", "ts"], "left")

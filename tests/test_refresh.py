@@ -58,3 +58,19 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark):
     wanted = {str(r.ts)[:10]: r.load_mw for r in rows.collect()} | {"2024-02-03": -1.0, "2024-04-01": -2.0, "2024-02-04": -3.0, "2024-07-01": -4.0}
     assert got == wanted
     assert store.read_versioned(spark, base, ["2024-07"]).count() == 1
+
+
+def test_lags_before_and_after_new_readings_come_from_one_pass(spark):
+    """Long series in several chunks, one of them all new; readings are made up for the test."""
+    load, weather = "series_id string, ts timestamp_ntz, load_mw double", "station_id string, ts timestamp_ntz, temp_c double, windspeed_kmh double, precip_mm double, humidity_pct double"
+    hours = [dt.datetime(2024, 1, 1) + dt.timedelta(hours=h) for h in range(4000)]
+    new = {h for i, h in enumerate(hours) if i % 5 == 3 or 1500 <= i < 2600}
+    stored, added = (spark.createDataFrame([("S", h, float(i)) for i, h in enumerate(hours) if (h in new) == fresh], load) for fresh in (False, True))
+    nothing, series = spark.createDataFrame([], weather), spark.createDataFrame([("S", "A")], "series_id string, station_id string")
+    got = refresh.changed_facts(stored, added, nothing, nothing, series, chunk=500).select("ts", "lag_24", "lag_168").collect()
+
+    def lags(known):
+        return {h: tuple(float(hours.index(known[i - n])) if i >= n else None for n in (24, 168)) for i, h in enumerate(known)}
+
+    before, after = lags([h for h in hours if h not in new]), lags(hours)
+    assert sorted(map(tuple, got)) == [(h, *after[h]) for h in hours if h >= min(new) and before.get(h) != after[h]]
